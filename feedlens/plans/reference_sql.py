@@ -1,0 +1,50 @@
+"""Reference SQL for the jobs, for DuckDB over the base tables registered under their names.
+
+Each relation's SQL is a CTE kept beside its DataFrame code; this module chains them in dependency
+order into one statement per job. The tests run these statements and compare them with the jobs.
+"""
+
+from __future__ import annotations
+
+from feedlens.operators import calls, dedup, lag, provenance, rollups
+
+FRAGMENTS = [
+    calls.CONTRACT_CALLS_SQL,
+    calls.DECODE_CALLS_SQL,
+    calls.POSTED_OBJECTS_SQL,
+    calls.DOCUMENT_REFS_SQL,
+    calls.PUBLISHED_CALLS_SQL,
+    calls.POSTINGS_SQL,
+    calls.PUBLISHER_ACTIVITY_SQL,
+    calls.RECENT_CALLS_SQL,
+    provenance.STORED_DOCUMENTS_SQL,
+    provenance.REJECTED_DOCUMENTS_SQL,
+    provenance.TRUSTED_ATTEMPTS_SQL,
+    provenance.TRUSTED_RESULTS_SQL,
+    dedup.INDEXER_ATTEMPTS_SQL,
+    dedup.QUERY_RESULTS_SQL,
+    dedup.DUPLICATE_BUCKET_AUDIT_SQL,
+    rollups.ALLOCATION_BUCKET_SQL,
+    rollups.ALLOCATION_DAILY_SQL,
+    rollups.INDEXER_BUCKET_SQL,
+    rollups.INDEXER_DAILY_SQL,
+    rollups.DEPLOYMENT_DAILY_SQL,
+    rollups.CHAIN_DAILY_SQL,
+    rollups.GATEWAY_DAILY_SQL,
+    lag.INDEXER_DEPLOYMENT_LAG_SQL,
+    lag.DEPLOYMENT_LAG_FLOOR_SQL,
+    lag.SECONDS_BEHIND_SQL,
+    lag.INDEXER_SECONDS_BEHIND_SQL,
+]
+
+
+def extend(*fragments: str) -> None:
+    """Add relations defined by other modules (in dependency order)."""
+    for f in fragments:
+        if f not in FRAGMENTS:
+            FRAGMENTS.append(f)
+
+
+def reference_sql(relation: str, tail: str = "") -> str:
+    """One DuckDB statement: every relation as a CTE, then ``SELECT * FROM relation`` and ``tail``."""
+    return "WITH " + ",".join(FRAGMENTS) + f"\nSELECT * FROM {relation} {tail}"
