@@ -8,12 +8,18 @@ it under the session's checkpoint folder and return the scan of what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import calls, dedup, rollups
+from feedlens.operators import analysis, calls, checks, dedup, documents, health, reads, rollups
+from feedlens.plans import ingest
 from feedlens.plans.feed import Feed
+from feedlens.session import run_folder
+from feedlens.sources import files, schemas, store
 from feedlens.sources.sinks import materialize
+from feedlens.sources.tables import FeedTables
 
 
 def feed(spark: SparkSession, root: str) -> Feed:
@@ -144,3 +150,275 @@ def seconds_behind(spark: SparkSession, root: str) -> DataFrame:
 def indexer_seconds_behind(spark: SparkSession, root: str) -> DataFrame:
     """Writes the indexer-day lag table partitioned by day and returns its scan."""
     return materialize(feed(spark, root).indexer_seconds_behind, "indexer_seconds_behind", ["day"])
+
+
+# Feed health
+def latest_posted_day(f: Feed):
+    """The latest UTC day with an indexer posting (a one-row aggregate over postings)."""
+    return f.postings.filter(F.col("topic") == F.lit("indexer")).agg(F.max("day")).first()[0]
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return health.feed_freshness(f.postings, f.stored, f.cfg)
+
+
+def day_resolution(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return health.day_resolution(f.postings, f.stored)
+
+
+def posting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return health.posting_gaps(f.postings, f.cfg.bucket_seconds)
+
+
+def day_finality(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return health.day_finality(health.day_resolution(f.postings, f.stored), f.postings)
+
+
+def posting_delays(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return health.posting_delays(f.postings, f.cfg)
+
+
+# Checks
+def check_freshness(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return checks.check_freshness(health.feed_freshness(f.postings, f.stored, f.cfg), f.indexer_attempts, f.query_results)
+
+
+def check_day_resolution(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return checks.check_day_resolution(health.day_resolution(f.postings, f.stored), f.indexer_attempts, f.query_results)
+
+
+def check_day_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Checks the latest posted day against the expected 288 buckets per topic."""
+    f = feed(spark, root)
+    day = latest_posted_day(f)
+    return checks.check_day_complete(health.day_resolution(f.postings, f.stored), day, f.cfg.expected_buckets_per_day)
+
+
+# Ingestion
+def _ingest_parts(spark: SparkSession, root: str):
+    f = feed(spark, root)
+    resolved = documents.resolved_references(f.refs, f.tables.attempt_docs, f.tables.result_docs, f.tables.fetched_docs)
+    verified = documents.with_verification(resolved)
+    return f, resolved, verified
+
+
+def resolve_documents(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    t = f.tables
+    return documents.resolve_documents(f.refs, t.attempt_docs, t.result_docs, t.fetched_docs)
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    _, resolved, _ = _ingest_parts(spark, root)
+    return documents.verify_documents(resolved)
+
+
+def refused_documents(spark: SparkSession, root: str) -> DataFrame:
+    f, _, verified = _ingest_parts(spark, root)
+    return documents.refused_documents(verified, f.cfg)
+
+
+def explode_attempt_documents(spark: SparkSession, root: str) -> DataFrame:
+    f, _, verified = _ingest_parts(spark, root)
+    return documents.explode_documents(documents.accepted_documents(verified, f.cfg), "indexer")
+
+
+def explode_result_documents(spark: SparkSession, root: str) -> DataFrame:
+    f, _, verified = _ingest_parts(spark, root)
+    return documents.explode_documents(documents.accepted_documents(verified, f.cfg), "query")
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    f, resolved, verified = _ingest_parts(spark, root)
+    t = f.tables
+    refused = documents.refused_documents(verified, f.cfg)
+    return documents.ingest_summary(
+        f.refs, t.attempt_docs, t.result_docs, resolved, verified, refused, f.rejected, t.attempt_rows, t.result_rows, f.cfg
+    )
+
+
+def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests into a new store under the checkpoint folder and returns each reference's status."""
+    return ingest.ingest_feed(FeedTables.load(spark, root), run_folder(spark, "feed-store"))
+
+
+def daily_from_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputes the latest posted day from raw content."""
+    f = feed(spark, root)
+    return documents.daily_from_documents(f.tables.fetched_docs, f.refs, latest_posted_day(f), f.cfg)
+
+
+def _ingested_feed(spark: SparkSession, root: str) -> Feed:
+    tables = FeedTables.load(spark, root)
+    store_root = run_folder(spark, "feed-store")
+    ingest.ingest_feed(tables, store_root)
+    return Feed(ingest.with_store(tables, store_root))
+
+
+def parity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the landed feed, then reconciles the latest posted day against the recomputation."""
+    f = _ingested_feed(spark, root)
+    day = latest_posted_day(f)
+    expected = documents.daily_from_documents(f.tables.fetched_docs, f.refs, day, f.cfg)
+    return checks.parity_check(expected, f.indexer_daily, day)
+
+
+def write_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the feed's documents with their typed rows in a new store run (rows first, then the
+    document records, then the commit marker) and returns what a reader of the store sees: each
+    committed document with its typed-row count."""
+    tables = FeedTables.load(spark, root)
+    store_root = run_folder(spark, "document-store")
+    store.write_documents(tables, store_root)
+    return store.visible_documents(spark, store_root)
+
+
+# Analyses
+def last_week(f: Feed):
+    """The seven UTC days ending on the latest day with figures."""
+    last = latest_figures_day(f)
+    return (last - dt.timedelta(days=6), last) if last else (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+
+
+def daily_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The full ranking for the latest day with figures."""
+    f = feed(spark, root)
+    return analysis.daily_leaderboard(f.indexer_daily, latest_figures_day(f))
+
+
+def lag_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.lag_leaderboard(f.indexer_seconds_behind, latest_figures_day(f))
+
+
+def indexer_day_report(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.indexer_day_report(f.indexer_daily, f.indexer_seconds_behind)
+
+
+def deployment_day_overview(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.deployment_day_overview(f.deployment_lag, f.deployment_daily, f.lag_floor)
+
+
+def served_share(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.served_share(f.allocation_daily, f.deployment_daily)
+
+
+def allocation_period_rollup(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.allocation_period_rollup(f.allocation_daily, *last_week(f))
+
+
+def indexer_period_rollup(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.indexer_period_rollup(f.allocation_daily, f.indexer_daily, *last_week(f))
+
+
+def rolling_indexer_quality(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.rolling_indexer_quality(feed(spark, root).allocation_daily)
+
+
+def indexer_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.indexer_day_over_day(feed(spark, root).indexer_daily)
+
+
+def worst_buckets_top(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.worst_buckets_top(f.indexer_bucket, 10, f.cfg)
+
+
+def allocation_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.allocation_changes(feed(spark, root).allocation_daily)
+
+
+def bad_bucket_streaks(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return analysis.bad_bucket_streaks(f.indexer_bucket, f.cfg)
+
+
+def export_daily_json(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the last seven days with figures as one JSON object per day; returns the exported rows."""
+    f = feed(spark, root)
+    rows = materialize(files.daily_export_rows(f.indexer_daily, f.indexer_attempts, *last_week(f)), "daily_export_rows")
+    files.export_daily_json(rows, run_folder(spark, "daily-json"))
+    return rows
+
+
+# Reads
+def rows_for_days(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return reads.rows_for_days(f.tables.attempt_rows, *last_week(f), f.cfg)
+
+
+def stored_day_span(f: Feed):
+    """First and last UTC day any stored row starts on, within the calendar."""
+    cfg = f.cfg
+    epochs = f.tables.attempt_rows.select("start_epoch").unionByName(f.tables.result_rows.select("start_epoch"))
+    lo, hi = epochs.filter(F.col("start_epoch").between(cfg.calendar_first_epoch, cfg.calendar_last_epoch)).agg(
+        F.min("start_epoch"), F.max("start_epoch")
+    ).first()
+    if lo is None:
+        return dt.date(2001, 9, 10), dt.date(2001, 9, 10)
+    epoch = dt.date(1970, 1, 1)
+    return epoch + dt.timedelta(days=lo // 86_400), epoch + dt.timedelta(days=hi // 86_400)
+
+
+def day_bounds(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return reads.day_bounds(f.tables.attempt_rows, f.tables.result_rows, *stored_day_span(f), f.cfg)
+
+
+def view_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Registers the base tables and the derived relations as temporary views and lists them."""
+    f = feed(spark, root)
+    relations = {name: (getattr(f.tables, name), "table", text) for name, text in schemas.DESCRIPTIONS.items()}
+    for name, text in DERIVED_VIEWS.items():
+        relations[name] = (getattr(f, name), "view", text)
+    return reads.view_catalog(spark, relations)
+
+
+DERIVED_VIEWS = {
+    "calls": "Calls to the feed contract from its start block, once each.",
+    "decoded": "Submit calls with their decoded payload.",
+    "published": "Submit calls sent by a listed publisher.",
+    "postings": "Listed publishers' postings: topic, CID, bucket start and day.",
+    "refs": "Document references planned once per (topic, block, CID), any sender.",
+    "stored": "Stored documents passing the verification switch.",
+    "rejected": "Stored documents no listed publisher named, with row counts.",
+    "trusted_attempts": "Typed attempt rows of trusted documents within the calendar.",
+    "trusted_results": "Typed result rows of trusted documents within the calendar.",
+    "indexer_attempts": "Every row of each bucket's first trusted attempt document.",
+    "query_results": "Every row of each bucket's first trusted result document.",
+    "allocation_bucket": "Sums per allocation and bucket, with query-weighted numerators.",
+    "allocation_daily": "Daily figures per allocation.",
+    "indexer_bucket": "Bucket totals per indexer.",
+    "indexer_daily": "Daily figures per indexer.",
+    "deployment_daily": "Gateway-side daily totals per deployment, chain and gateway.",
+    "deployment_lag": "Per indexer, deployment, chain and day: blocks and seconds behind.",
+    "lag_floor": "Credible peer floor per deployment, chain and day.",
+    "seconds_behind": "Lag beyond the peer floor per indexer, deployment, chain and day.",
+    "indexer_seconds_behind": "Per indexer and day: query-weighted lag beyond peers and shares.",
+}
+
+
+def run_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Every check for the latest posted day, over the feed as ingestion leaves it."""
+    f = _ingested_feed(spark, root)
+    day = latest_posted_day(f)
+    resolution = health.day_resolution(f.postings, f.stored)
+    expected = documents.daily_from_documents(f.tables.fetched_docs, f.refs, day, f.cfg)
+    return checks.run_checks(
+        checks.check_freshness(health.feed_freshness(f.postings, f.stored, f.cfg), f.indexer_attempts, f.query_results),
+        checks.check_day_resolution(resolution, f.indexer_attempts, f.query_results),
+        checks.check_day_complete(resolution, day, f.cfg.expected_buckets_per_day),
+        checks.parity_check(expected, f.indexer_daily, day),
+    )
