@@ -6,7 +6,8 @@ order into one statement per job. The tests run these statements and compare the
 
 from __future__ import annotations
 
-from feedlens.operators import calls, dedup, lag, provenance, rollups
+from feedlens.operators import analysis, calls, checks, dedup, documents, health, lag, provenance, reads, rollups
+from feedlens.sources import files
 
 FRAGMENTS = [
     calls.CONTRACT_CALLS_SQL,
@@ -35,16 +36,67 @@ FRAGMENTS = [
     lag.DEPLOYMENT_LAG_FLOOR_SQL,
     lag.SECONDS_BEHIND_SQL,
     lag.INDEXER_SECONDS_BEHIND_SQL,
+    health.FEED_FRESHNESS_SQL,
+    health.DAY_RESOLUTION_SQL,
+    health.POSTING_GAPS_SQL,
+    health.DAY_FINALITY_SQL,
+    health.POSTING_DELAYS_SQL,
+    checks.CHECK_FRESHNESS_SQL,
+    checks.CHECK_DAY_COMPLETE_SQL,
+    checks.CHECK_DAY_RESOLUTION_SQL,
+    documents.STORED_KEYS_SQL,
+    documents.EARLIEST_OK_FETCH_SQL,
+    documents.RESOLVE_DOCUMENTS_SQL,
+    documents.VERIFY_DOCUMENTS_SQL,
+    documents.REFUSED_DOCUMENTS_SQL,
+    documents.EXPLODE_DOCUMENTS_SQL,
+    documents.INGEST_FEED_SQL,
+    documents.INGEST_SUMMARY_SQL,
+    documents.DAILY_FROM_DOCUMENTS_SQL,
+    analysis.FIGURES_DAY_SQL,
+    analysis.DAILY_LEADERBOARD_SQL,
+    analysis.LAG_LEADERBOARD_SQL,
+    analysis.INDEXER_DAY_REPORT_SQL,
+    analysis.DEPLOYMENT_DAY_OVERVIEW_SQL,
+    analysis.SERVED_SHARE_SQL,
+    analysis.ALLOCATION_PERIOD_ROLLUP_SQL,
+    analysis.INDEXER_PERIOD_ROLLUP_SQL,
+    analysis.ROLLING_INDEXER_QUALITY_SQL,
+    analysis.INDEXER_DAY_OVER_DAY_SQL,
+    analysis.WORST_BUCKETS_TOP_SQL,
+    analysis.ALLOCATION_CHANGES_SQL,
+    analysis.BAD_BUCKET_STREAKS_SQL,
+    reads.ROWS_FOR_DAYS_SQL,
+    reads.DAY_BOUNDS_SQL,
+    files.EXPORT_ROWS_SQL,
 ]
 
+# Relations whose job has reference SQL under the same name.
+CHECKED = [
+    "contract_calls", "decode_calls", "document_refs", "published_calls", "postings", "publisher_activity",
+    "recent_calls", "stored_documents", "rejected_documents", "trusted_attempts", "trusted_results",
+    "indexer_attempts", "query_results", "duplicate_bucket_audit", "allocation_bucket", "allocation_daily",
+    "indexer_bucket", "indexer_daily", "deployment_daily", "chain_daily", "gateway_daily",
+    "indexer_deployment_lag", "deployment_lag_floor", "seconds_behind", "indexer_seconds_behind",
+    "feed_freshness", "day_resolution", "posting_gaps", "day_finality", "posting_delays", "check_freshness",
+    "check_day_complete", "check_day_resolution", "resolve_documents", "verify_documents", "refused_documents",
+    "explode_attempt_documents", "explode_result_documents", "ingest_feed", "ingest_summary",
+    "daily_from_documents", "daily_leaderboard", "lag_leaderboard", "indexer_day_report",
+    "deployment_day_overview", "served_share", "allocation_period_rollup", "indexer_period_rollup",
+    "rolling_indexer_quality", "indexer_day_over_day", "worst_buckets_top", "allocation_changes",
+    "bad_bucket_streaks", "rows_for_days", "day_bounds", "export_daily_json", "entity_by_id",
+]
 
-def extend(*fragments: str) -> None:
-    """Add relations defined by other modules (in dependency order)."""
-    for f in fragments:
-        if f not in FRAGMENTS:
-            FRAGMENTS.append(f)
+ENTITY_BY_ID_SQL = """
+entity_by_id AS (
+  SELECT printf('%012d-%06d', block_number, log_index) AS id, block_number, log_index, block_timestamp, tx_hash,
+         selector, input, tx_from
+  FROM contract_calls ORDER BY block_number DESC, log_index DESC LIMIT 1
+)"""
+FRAGMENTS.append(ENTITY_BY_ID_SQL)
 
 
-def reference_sql(relation: str, tail: str = "") -> str:
-    """One DuckDB statement: every relation as a CTE, then ``SELECT * FROM relation`` and ``tail``."""
-    return "WITH " + ",".join(FRAGMENTS) + f"\nSELECT * FROM {relation} {tail}"
+def reference_sql(relation: str, tail: str = "", extra: tuple[str, ...] = ()) -> str:
+    """One DuckDB statement: every relation (and ``extra`` ones) as a CTE, then ``SELECT * FROM
+    relation`` and ``tail``."""
+    return "WITH " + ",".join([*FRAGMENTS, *extra]) + f"\nSELECT * FROM {relation} {tail}"
