@@ -355,7 +355,7 @@ rolling_indexer_quality AS (
          sum(b.n) / nullif(sum(b.q), 0) AS success_rate, sum(b.lat) / nullif(sum(b.q), 0) AS latency_ms,
          sum(b.bb) / nullif(sum(b.q), 0) AS blocks_behind
   FROM rolling_days a JOIN rolling_days b
-    ON b.indexer = a.indexer AND b.day BETWEEN a.day - 6 AND a.day
+    ON b.indexer IS NOT DISTINCT FROM a.indexer AND b.day BETWEEN a.day - 6 AND a.day
   GROUP BY a.indexer, a.day
 )"""
 

@@ -1,0 +1,32 @@
+"""Every job with reference SQL agrees with it, on the regular small scale and on the odd tables."""
+
+import pytest
+
+from feedlens.plans import jobs
+from feedlens.plans.reference_sql import CHECKED, reference_sql
+from tests.compare import diff_rows, duck_rows, duckdb_over, spark_rows
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_root):
+    return duckdb_over(odd_root)
+
+
+@pytest.fixture(scope="module")
+def small_duck(small_root):
+    return duckdb_over(small_root)
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_root, odd_duck, name):
+    got = spark_rows(getattr(jobs, name)(spark, odd_root))
+    want = duck_rows(odd_duck, reference_sql(name))
+    assert diff_rows(got, want) == ""
+
+
+@pytest.mark.parametrize("name", ["indexer_daily", "indexer_seconds_behind", "allocation_daily", "feed_freshness",
+                                  "day_resolution", "ingest_feed", "daily_from_documents", "bad_bucket_streaks"])
+def test_job_matches_reference_sql_on_small_scale(spark, small_root, small_duck, name):
+    got = spark_rows(getattr(jobs, name)(spark, small_root))
+    want = duck_rows(small_duck, reference_sql(name))
+    assert diff_rows(got, want) == ""
