@@ -24,7 +24,9 @@ def contract_calls(edge_txs: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
     calls = edge_txs.filter(
         (F.lower("address") == F.lit(cfg.contract.lower())) & (F.col("block_number") >= F.lit(cfg.start_block))
     )
-    return calls.dropDuplicates(CALL_KEY).select(
+    # Rows sharing a call key are whole-row copies, so a distinct over the kept columns leaves one each
+    # (a hash aggregate with map-side combine; calls are a few hundred a day).
+    return calls.select(
         "block_number",
         "log_index",
         "block_timestamp",
@@ -32,7 +34,7 @@ def contract_calls(edge_txs: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
         F.lower("selector").alias("selector"),
         "input",
         F.lower("tx_from").alias("tx_from"),
-    )
+    ).distinct()
 
 
 def decode_calls(calls: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:

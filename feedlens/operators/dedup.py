@@ -24,8 +24,14 @@ def first_documents(trusted: DataFrame, bucket=BUCKET) -> DataFrame:
 
 
 def keep_first_document(trusted: DataFrame, bucket=BUCKET) -> DataFrame:
-    """Every row of each bucket's first document; rows of later documents are dropped, whole."""
-    return trusted.join(first_documents(trusted, bucket), [*bucket, *DOC], "left_semi")
+    """Every row of each bucket's first document; rows of later documents are dropped, whole.
+
+    One shuffle on the bucket key, then a rank over each bucket (which Spark limits per partition
+    before the shuffle as well). The rollups group by supersets of the bucket key, so they reuse this
+    partitioning instead of shuffling again. A bucket holds at most a few documents of a capped number
+    of elements, so no partition of this shuffle grows with the feed."""
+    first = F.rank().over(Window.partitionBy(*bucket).orderBy(*DOC))
+    return trusted.withColumn("_doc_rank", first).filter(F.col("_doc_rank") == 1).drop("_doc_rank")
 
 
 def indexer_attempts(trusted_attempts: DataFrame) -> DataFrame:
