@@ -46,7 +46,9 @@ def earliest_ok_fetch(fetched: DataFrame) -> DataFrame:
 def resolved_references(refs: DataFrame, attempt_docs: DataFrame, result_docs: DataFrame, fetched: DataFrame) -> DataFrame:
     """References not yet stored, with the earliest ok fetch of their CID; keeps the payload position."""
     remaining = refs.join(stored_keys(attempt_docs, result_docs), REF_KEY, "left_anti")
-    joined = remaining.join(earliest_ok_fetch(fetched), "cid", "left")
+    # Only fetches of still-unstored CIDs carry their content into the shuffle that picks the earliest.
+    wanted = fetched.join(remaining.select("cid"), "cid", "left_semi")
+    joined = remaining.join(earliest_ok_fetch(wanted), "cid", "left")
     state = F.when(F.col("content").isNotNull(), F.lit("fetched")).otherwise(F.lit("pending"))
     return joined.select(
         "topic", "block_number", "cid", "source_log_index", "position", "bucket_end", "tx_from",
@@ -171,7 +173,8 @@ def daily_from_documents(fetched: DataFrame, refs: DataFrame, day, cfg: FeedConf
     lo = F.unix_date(F.lit(day).cast("date")).cast("long") * F.lit(86_400)
     hi = lo + F.lit(86_400)
     cids = refs.filter(F.col("topic") == F.lit("indexer")).select("cid").distinct()
-    docs = earliest_ok_fetch(fetched).join(cids, "cid", "left_semi").select("cid", elements_of().alias("arr"))
+    wanted = fetched.join(cids, "cid", "left_semi")
+    docs = earliest_ok_fetch(wanted).select("cid", elements_of().alias("arr"))
     first_start = F.try_variant_get(F.col("arr")[0], "$.start_epoch", "bigint")
     used = docs.filter((F.size("arr") > 0) & (first_start >= lo) & (first_start < hi))
 

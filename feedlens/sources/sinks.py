@@ -22,7 +22,10 @@ def read_table(df_like: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new table under the session's checkpoint folder and return its scan."""
+    """Write ``df`` as a new table under the session's checkpoint folder and return its scan.
+
+    For the daily tables this is used for (one row per indexer or allocation and day), rows are first
+    clustered by the partition columns, so each day is one file instead of one per task."""
     path = run_folder(df.sparkSession, name)
-    write_table(df, path, partition_by)
+    write_table(df.repartition(*partition_by) if partition_by else df, path, partition_by)
     return read_table(df, path)
