@@ -33,6 +33,11 @@ def rows_for_days(attempt_rows: DataFrame, first_day, last_day, cfg: FeedConfig
     return rows.select(*cols, utc_day("start_epoch").alias("day"))
 
 
+def recent_rows(table: DataFrame, n: int, order=("block_number", "log_index")) -> DataFrame:
+    """The newest n rows of any table keyed by block and log index, newest first (a distributed top-n)."""
+    return table.orderBy(*[F.col(c).desc() for c in order]).limit(n)
+
+
 def day_bounds(attempt_rows: DataFrame, result_rows: DataFrame, first_day, last_day, cfg: FeedConfig = DEFAULT) -> DataFrame:
     """The calendar over first_day..last_day (clipped to the calendar) with each table's row count."""
     spark = attempt_rows.sparkSession

@@ -221,8 +221,11 @@ def verify_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refused_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the refused documents and their counts per topic and reason; returns the documents."""
     f, _, verified = _ingest_parts(spark, root)
-    return documents.refused_documents(verified, f.cfg)
+    refused = materialize(documents.refused_documents(verified, f.cfg), "refused_documents")
+    materialize(documents.refusal_counts(refused), "refusal_counts")
+    return refused
 
 
 def explode_attempt_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -219,3 +219,11 @@ def test_posting_gaps_inside_and_across_days(spark):
     rows = [("indexer", T0), ("indexer", T0 + 300), ("indexer", T0 + 1200), ("indexer", T0 + 86400 + 300)]
     out = sorted(tuple(r) for r in health.posting_gaps(spark.createDataFrame(rows, cols)).collect())
     assert out == [("indexer", T0 + 600, T0 + 1200, 2), ("indexer", T0 + 1500, T0 + 86700, 284)]
+
+
+def test_check_day_complete_can_require_both_topics(spark):
+    cols = "day date, topic string, buckets_posted bigint, buckets_stored bigint, unresolved_documents bigint"
+    res = spark.createDataFrame([(DAY, "indexer", 288, 288, 0)], cols)
+    assert checks.check_day_complete(res, DAY).count() == 0
+    got = [tuple(r) for r in checks.check_day_complete(res, DAY, require_present=True).collect()]
+    assert got == [("2026-09-07", "query", "not posted")]
