@@ -126,6 +126,10 @@ def deployment_daily(spark: SparkSession, root: str) -> DataFrame:
     return feed(spark, root).deployment_daily
 
 
+def gateway_result_daily(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.gateway_result_daily(feed(spark, root).query_results)
+
+
 def chain_daily(spark: SparkSession, root: str) -> DataFrame:
     return rollups.chain_daily(feed(spark, root).allocation_daily)
 

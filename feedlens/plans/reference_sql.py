@@ -30,6 +30,7 @@ FRAGMENTS = [
     rollups.INDEXER_BUCKET_SQL,
     rollups.INDEXER_DAILY_SQL,
     rollups.DEPLOYMENT_DAILY_SQL,
+    rollups.GATEWAY_RESULT_DAILY_SQL,
     rollups.CHAIN_DAILY_SQL,
     rollups.GATEWAY_DAILY_SQL,
     lag.INDEXER_DEPLOYMENT_LAG_SQL,
@@ -76,7 +77,7 @@ CHECKED = [
     "contract_calls", "decode_calls", "document_refs", "published_calls", "postings", "publisher_activity",
     "recent_calls", "stored_documents", "rejected_documents", "trusted_attempts", "trusted_results",
     "indexer_attempts", "query_results", "duplicate_bucket_audit", "allocation_bucket", "allocation_daily",
-    "indexer_bucket", "indexer_daily", "deployment_daily", "chain_daily", "gateway_daily",
+    "indexer_bucket", "indexer_daily", "deployment_daily", "gateway_result_daily", "chain_daily", "gateway_daily",
     "indexer_deployment_lag", "deployment_lag_floor", "seconds_behind", "indexer_seconds_behind",
     "feed_freshness", "day_resolution", "posting_gaps", "day_finality", "posting_delays", "check_freshness",
     "check_day_complete", "check_day_resolution", "resolve_documents", "verify_documents", "refused_documents",
