@@ -43,11 +43,28 @@ def earliest_ok_fetch(fetched: DataFrame) -> DataFrame:
     return first.select("cid", "f.fetched_at", "f.content", "f.content_sha256")
 
 
+CID_BUCKETS = 256
+
+
+def cid_bucket(cid="cid") -> Column:
+    """A stable hash bucket of a CID; landed fetches are partitioned by it."""
+    return F.pmod(F.xxhash64(F.col(cid)), F.lit(CID_BUCKETS)).cast("int")
+
+
+def fetches_of(fetched: DataFrame, cids: DataFrame) -> DataFrame:
+    """Fetches of the given CIDs. When the fetches are stored partitioned by ``cid_bucket``, the join on
+    it lets Spark prune every bucket holding none of the CIDs, so old content is not even scanned."""
+    keys = cids.select("cid").distinct().withColumn("cid_bucket", cid_bucket())
+    if "cid_bucket" not in fetched.columns:
+        fetched = fetched.withColumn("cid_bucket", cid_bucket())
+    return fetched.join(keys, ["cid_bucket", "cid"], "left_semi").drop("cid_bucket")
+
+
 def resolved_references(refs: DataFrame, attempt_docs: DataFrame, result_docs: DataFrame, fetched: DataFrame) -> DataFrame:
     """References not yet stored, with the earliest ok fetch of their CID; keeps the payload position."""
     remaining = refs.join(stored_keys(attempt_docs, result_docs), REF_KEY, "left_anti")
     # Only fetches of still-unstored CIDs carry their content into the shuffle that picks the earliest.
-    wanted = fetched.join(remaining.select("cid"), "cid", "left_semi")
+    wanted = fetches_of(fetched, remaining)
     joined = remaining.join(earliest_ok_fetch(wanted), "cid", "left")
     state = F.when(F.col("content").isNotNull(), F.lit("fetched")).otherwise(F.lit("pending"))
     return joined.select(
@@ -173,8 +190,7 @@ def daily_from_documents(fetched: DataFrame, refs: DataFrame, day, cfg: FeedConf
     lo = F.unix_date(F.lit(day).cast("date")).cast("long") * F.lit(86_400)
     hi = lo + F.lit(86_400)
     cids = refs.filter(F.col("topic") == F.lit("indexer")).select("cid").distinct()
-    wanted = fetched.join(cids, "cid", "left_semi")
-    docs = earliest_ok_fetch(wanted).select("cid", elements_of().alias("arr"))
+    docs = earliest_ok_fetch(fetches_of(fetched, cids)).select("cid", elements_of().alias("arr"))
     first_start = F.try_variant_get(F.col("arr")[0], "$.start_epoch", "bigint")
     used = docs.filter((F.size("arr") > 0) & (first_start >= lo) & (first_start < hi))
 

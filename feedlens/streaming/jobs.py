@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.config import DEFAULT, FeedConfig
 from feedlens.operators import calls, documents, health
@@ -53,6 +54,18 @@ def split_batch(batch: DataFrame, name: str) -> DataFrame:
     return batch.filter(F.col(KIND) == F.lit(name)).select(*schemas.TABLES[name].fieldNames())
 
 
+FETCHES_LANDED = T.StructType(schemas.FETCHED_DOCS.fields + [T.StructField("cid_bucket", T.IntegerType())])
+
+
+def land_fetches(fetches: DataFrame, land_root: str, batch_id: int) -> None:
+    """Land fetches partitioned by CID bucket, so later batches scan only buckets of pending CIDs."""
+    versions.land(fetches.withColumn("cid_bucket", documents.cid_bucket()), land_root, "fetched_docs", batch_id, ["cid_bucket"])
+
+
+def landed_fetches(spark: SparkSession, land_root: str) -> DataFrame:
+    return versions.landed(spark, land_root, "fetched_docs", FETCHES_LANDED, ["cid_bucket"])
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available, then stop; progress is kept in ``checkpoint``."""
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -125,10 +138,10 @@ def follow_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions.land(split_batch(batch, "edge_txs"), land_root, "edge_txs", batch_id)
-        versions.land(split_batch(batch, "fetched_docs"), land_root, "fetched_docs", batch_id)
+        land_fetches(split_batch(batch, "fetched_docs"), land_root, batch_id)
         tables = static.replace(
             edge_txs=versions.landed(spark, land_root, "edge_txs", schemas.EDGE_TXS),
-            fetched_docs=versions.landed(spark, land_root, "fetched_docs", schemas.FETCHED_DOCS),
+            fetched_docs=landed_fetches(spark, land_root),
         )
         ingest.ingest_feed(tables, store_root, cfg)
 
@@ -208,10 +221,10 @@ def follow_resolution(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions.land(split_batch(batch, "edge_txs"), land_root, "edge_txs", batch_id)
-        versions.land(split_batch(batch, "fetched_docs"), land_root, "fetched_docs", batch_id)
+        land_fetches(split_batch(batch, "fetched_docs"), land_root, batch_id)
         tables = static.replace(
             edge_txs=versions.landed(spark, land_root, "edge_txs", schemas.EDGE_TXS),
-            fetched_docs=versions.landed(spark, land_root, "fetched_docs", schemas.FETCHED_DOCS),
+            fetched_docs=landed_fetches(spark, land_root),
         )
         out = f"{work}/current/{versions.attempt_name(batch_id)}"
         states = resolution_states(tables, give_up_after, cfg)

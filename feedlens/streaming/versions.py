@@ -35,24 +35,32 @@ def _children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def land(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch of ``table`` as a new committed attempt."""
-    path = f"{root}/{table}/{attempt_name(batch_id)}"
-    df.write.mode("errorifexists").parquet(path)
-    store.commit(df.sparkSession, path)
+ATTEMPT = "_attempt"
 
 
-def landed(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """Everything landed for ``table``: the first committed attempt of every batch."""
+def land(df: DataFrame, root: str, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Append one micro-batch of ``table`` under a new attempt partition, then commit the attempt."""
+    name = attempt_name(batch_id)
+    df.withColumn(ATTEMPT, F.lit(name)).write.mode("append").partitionBy(ATTEMPT, *(partition_by or [])).parquet(
+        f"{root}/{table}"
+    )
+    store.commit(df.sparkSession, f"{root}/{table}_commits/{name}")
+
+
+def landed(spark: SparkSession, root: str, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
+    """Everything landed for ``table``: the first committed attempt of every batch, chosen by a
+    partition filter. ``schema`` lists the data columns and then the ``partition_by`` columns."""
     first_by_batch: dict[str, str] = {}
-    for name in _children(spark, f"{root}/{table}"):
-        batch = name.split("-", 1)[0]
-        if batch not in first_by_batch and store.exists(spark, f"{root}/{table}/{name}/{store.MARKER}"):
-            first_by_batch[batch] = name
-    paths = [f"{root}/{table}/{n}" for n in first_by_batch.values()]
-    if not paths:
+    for name in _children(spark, f"{root}/{table}_commits"):
+        first_by_batch.setdefault(name.split("-", 1)[0], name)
+    if not first_by_batch:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    part_names = set(partition_by or [])
+    data = [f for f in schema.fields if f.name not in part_names]
+    parts = [f for f in schema.fields if f.name in part_names]
+    full = T.StructType(data + [T.StructField(ATTEMPT, T.StringType())] + parts)
+    rows = spark.read.schema(full).parquet(f"{root}/{table}")
+    return rows.filter(F.col(ATTEMPT).isin(list(first_by_batch.values()))).select(*schema.fieldNames())
 
 
 def write_version(rows: DataFrame, touched_days: list, root: str, version: str) -> None:
