@@ -43,7 +43,7 @@ def earliest_ok_fetch(fetched: DataFrame) -> DataFrame:
     return first.select("cid", "f.fetched_at", "f.content", "f.content_sha256")
 
 
-CID_BUCKETS = 256
+CID_BUCKETS = 64
 
 
 def cid_bucket(cid="cid") -> Column:

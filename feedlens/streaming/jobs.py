@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.config import DEFAULT, FeedConfig
+from feedlens.functions.columns import utc_day
 from feedlens.operators import calls, documents, health
 from feedlens.plans import ingest
 from feedlens.plans.feed import Feed
@@ -54,7 +55,8 @@ def split_batch(batch: DataFrame, name: str) -> DataFrame:
     return batch.filter(F.col(KIND) == F.lit(name)).select(*schemas.TABLES[name].fieldNames())
 
 
-FETCHES_LANDED = T.StructType(schemas.FETCHED_DOCS.fields + [T.StructField("cid_bucket", T.IntegerType())])
+LANDED_ROWS = T.StructType(schemas.ATTEMPT_ROWS.fields + [T.StructField("day", T.DateType())])
+FETCHES_LANDED =T.StructType(schemas.FETCHED_DOCS.fields + [T.StructField("cid_bucket", T.IntegerType())])
 
 
 def land_fetches(fetches: DataFrame, land_root: str, batch_id: int) -> None:
@@ -82,11 +84,15 @@ def follow_daily(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows, new_docs = split_batch(batch, "attempt_rows"), split_batch(batch, "attempt_docs")
-        versions.land(new_rows, land_root, "attempt_rows", batch_id)
+        # Rows land by UTC day, with a small index of which documents have rows on which days.
+        new_rows = new_rows.withColumn("day", utc_day("start_epoch"))
+        versions.land(new_rows, land_root, "attempt_rows", batch_id, ["day"])
+        versions.land(daily.document_days(new_rows), land_root, "document_days", batch_id)
         versions.land(new_docs, land_root, "attempt_docs", batch_id)
-        all_rows = versions.landed(spark, land_root, "attempt_rows", schemas.ATTEMPT_ROWS)
+        all_rows = versions.landed(spark, land_root, "attempt_rows", LANDED_ROWS, ["day"])
         all_docs = versions.landed(spark, land_root, "attempt_docs", schemas.DOCS)
-        touched = sorted(set(daily.days_of(new_rows, cfg)) | set(daily.touched_by_documents(new_docs, all_rows, cfg)))
+        index = versions.landed(spark, land_root, "document_days", daily.DOCUMENT_DAYS)
+        touched = sorted(set(daily.days_of(new_rows, cfg)) | set(daily.touched_by_documents(new_docs, index)))
         if touched:
             tables = static.replace(attempt_rows=all_rows, attempt_docs=all_docs)
             daily.update_days(tables, touched, daily_root, versions.attempt_name(batch_id), cfg)

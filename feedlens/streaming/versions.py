@@ -41,6 +41,8 @@ ATTEMPT = "_attempt"
 def land(df: DataFrame, root: str, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Append one micro-batch of ``table`` under a new attempt partition, then commit the attempt."""
     name = attempt_name(batch_id)
+    if partition_by:
+        df = df.repartition(*partition_by)
     df.withColumn(ATTEMPT, F.lit(name)).write.mode("append").partitionBy(ATTEMPT, *(partition_by or [])).parquet(
         f"{root}/{table}"
     )
@@ -67,7 +69,8 @@ def write_version(rows: DataFrame, touched_days: list, root: str, version: str)
     """Append the recomputed rows of ``touched_days`` as version ``version``: rows first, then the
     touched days, then the commit marker. Uncommitted rows are never read."""
     spark = rows.sparkSession
-    rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION, "day").parquet(f"{root}/rows")
+    rows = rows.repartition("day").withColumn(VERSION, F.lit(version))
+    rows.write.mode("append").partitionBy(VERSION, "day").parquet(f"{root}/rows")
     days = spark.createDataFrame([(d,) for d in touched_days], "day date").withColumn(VERSION, F.lit(version))
     days.coalesce(1).write.mode("append").partitionBy(VERSION).parquet(f"{root}/touched")
     store.commit(spark, f"{root}/commits/{version}")
