@@ -20,11 +20,6 @@ def utc_day(epoch) -> Column:
     return F.when(days.between(-(2**31), 2**31 - 1), F.date_from_unix_date(days.cast("int")))
 
 
-def day_start_epoch(day) -> Column:
-    """Seconds from 1970-01-01 UTC to the start of a date column."""
-    return F.unix_date(col_or(day)).cast("long") * F.lit(SECONDS_PER_DAY)
-
-
 def measure(df: DataFrame, name: str) -> Column:
     """A measure as a double: stored text is cast (empty text is NULL, other junk raises); numbers pass."""
     dtype = df.schema[name].dataType
@@ -51,10 +46,5 @@ def verified_filter(c, require_verified: bool) -> Column:
     return is_true_text(c) if require_verified else F.lit(True)
 
 
-def sum_or_null(c) -> Column:
-    """Sum skipping NULL terms, NULL only when every term is NULL (Spark's sum already does this)."""
-    return F.sum(col_or(c))
-
-
 def day_text(c) -> Column:
     return F.date_format(col_or(c), "yyyy-MM-dd")

@@ -1,9 +1,8 @@
 """Counting each five-minute bucket once: every row of the bucket's first trusted document survives.
 
-"First" is chain order, (block_number, log_index) of the document. The first document of each bucket is
-found by an aggregate over the trusted rows that keeps one tiny row per bucket (map-side combine makes
-its shuffle a few rows per task), and the rows are then filtered by a semi-join against it, which
-adaptive execution broadcasts. The full rows are never shuffled to be de-duplicated.
+"First" is chain order, (block_number, log_index) of the document. The trusted rows are shuffled once on
+the bucket key and ranked within each bucket; the rollups after this group on supersets of the bucket
+key, so that single shuffle is the only one the full rows go through.
 """
 
 from __future__ import annotations
@@ -17,12 +16,6 @@ BUCKET = ["day", "start_epoch"]
 DOC = ["block_number", "log_index"]
 
 
-def first_documents(trusted: DataFrame, bucket=BUCKET) -> DataFrame:
-    """One row per bucket: the least (block_number, log_index) among its trusted documents."""
-    first = trusted.groupBy(*bucket).agg(F.min(F.struct(*DOC)).alias("first"))
-    return first.select(*bucket, *[F.col(f"first.{c}").alias(c) for c in DOC])
-
-
 def keep_first_document(trusted: DataFrame, bucket=BUCKET) -> DataFrame:
     """Every row of each bucket's first document; rows of later documents are dropped, whole.
 
