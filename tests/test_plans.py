@@ -51,3 +51,20 @@ def test_day_range_prunes_store_partitions(spark, small_root, scratch):
     assert "PartitionFilters: [isnotnull(day" in plan
     want = reads.rows_for_days(tables.attempt_rows, dt.date(2026, 3, 5), dt.date(2026, 3, 6)).count()
     assert out.count() == want > 0
+
+
+def test_view_catalog_registers_queryable_views(spark, small_root):
+    from feedlens.plans import jobs
+
+    catalog = {r.view: r for r in jobs.view_catalog(spark, small_root).collect()}
+    assert {"edge_txs", "indexer_daily", "seconds_behind"} <= set(catalog)
+    assert catalog["indexer_daily"].rows == spark.sql("SELECT count(*) FROM indexer_daily").first()[0]
+    assert "worst_bucket_start bigint" in catalog["indexer_daily"].columns
+
+
+def test_recent_rows_are_the_newest_first(spark, small_root):
+    tables = FeedTables.load(spark, small_root)
+    got = [(r.block_number, r.log_index) for r in reads.recent_rows(tables.edge_txs, 5).collect()]
+    assert got == sorted(got, reverse=True) and len(got) == 5
+    top = tables.edge_txs.agg({"block_number": "max"}).first()[0]
+    assert got[0][0] == top
