@@ -302,7 +302,7 @@ stored_keys AS (
 
 EARLIEST_OK_FETCH_SQL = """
 earliest_ok_fetch AS (
-  SELECT cid, fetched_at, content, content_sha256
+  SELECT cid, timezone('UTC', fetched_at) AS fetched_at, content, content_sha256
   FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY fetched_at, content, content_sha256) AS rn
         FROM fetched_docs WHERE status = 'ok')
   WHERE rn = 1
