@@ -86,3 +86,25 @@ def test_daily_from_documents_uses_every_document_of_the_day(spark):
     got = {r.indexer: (r.query_count, r.num_200, r.buckets, r.documents) for r in out}
     # The mistyped document's quoted number counts; the damaged one is broken JSON and is skipped.
     assert got == {"0xaa": (200.0 + 5, 180.0 + 5, 3, 3), "0xbb": (60.0, 30.0, 1, 3)}
+
+
+def test_resolution_states_use_block_time_deadlines(spark):
+    from feedlens.streaming.jobs import resolution_states
+
+    f = Feed()
+    good = json.dumps([attempt("0xAA", "Qm1", T0, 100, 90)])
+    # Made-up feed: four references posted at block times T0+10..T0+13, and a later call at T0+200,000.
+    f.post(10, 0, PUBLISHER, posting(TOPICS["indexer"], "in-time", T0 + 300))
+    f.post(11, 0, PUBLISHER, posting(TOPICS["indexer"], "too-late", T0 + 600))
+    f.post(12, 0, PUBLISHER, posting(TOPICS["indexer"], "waiting", T0 + 900))
+    f.post(13, 0, PUBLISHER, posting(TOPICS["indexer"], "stored", T0 + 1200))
+    f.document("indexer", 13, 1_000_000, "stored", 0, [attempt("0xAA", "Qm1", T0 + 900, 1, 1)])
+    f.fetch("in-time", dt.datetime(2026, 9, 7, 1, 0), "ok", good, sha(good))
+    f.fetch("too-late", dt.datetime(2026, 9, 9, 12, 0), "ok", good, sha(good))
+    f.post(200_000, 0, PUBLISHER, posting(TOPICS["query"], "later", T0 + 200_000), block_time=T0 + 200_000)
+    states = {r.cid: (r.state, r.resolved_at) for r in resolution_states(f.tables(spark), 86_400).collect()}
+    assert states["in-time"] == ("stored", dt.datetime(2026, 9, 7, 1, 0))
+    assert states["too-late"] == ("given_up", None)
+    assert states["waiting"] == ("given_up", None)
+    assert states["stored"] == ("stored", None)
+    assert states["later"] == ("pending", None)
