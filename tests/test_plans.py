@@ -68,3 +68,22 @@ def test_recent_rows_are_the_newest_first(spark, small_root):
     assert got == sorted(got, reverse=True) and len(got) == 5
     top = tables.edge_txs.agg({"block_number": "max"}).first()[0]
     assert got[0][0] == top
+
+
+def test_daily_json_export_writes_one_ordered_object_per_day(spark, small_root, scratch):
+    import glob
+    import json as js
+
+    from feedlens.sources import files
+
+    plan = Feed.load(spark, small_root)
+    last = plan.indexer_attempts.agg({"day": "max"}).first()[0]
+    rows = files.daily_export_rows(plan.indexer_daily, plan.indexer_attempts, last - dt.timedelta(days=2), last)
+    files.export_daily_json(rows, f"{scratch}/json")
+    objects = [js.loads(line) for path in glob.glob(f"{scratch}/json/*.json") for line in open(path)]
+    by_day = {o["day"]: o for o in objects}
+    assert len(objects) == len(by_day) == rows.select("day").distinct().count()
+    for o in objects:
+        names = [ix["indexer"] for ix in o["indexers"]]
+        assert names == sorted(names) and len(names) == rows.filter(f"day = '{o['day']}'").count()
+        assert o["documents"] == rows.filter(f"day = '{o['day']}'").first()["documents"]
