@@ -47,12 +47,14 @@ def lag_leaderboard(indexer_seconds: DataFrame, day) -> DataFrame:
 
 def indexer_day_report(indexer_daily: DataFrame, indexer_seconds: DataFrame) -> DataFrame:
     """Daily service figures beside the peer-lag figures, one row per indexer-day."""
+    # A NULL indexer is one group on both sides; matching on a non-null form of it keeps the join a
+    # plain equi-join.
+    keys = [F.col("indexer").isNull().alias("_ix_null"), F.coalesce("indexer", F.lit("")).alias("_ix"), "day"]
     lagged = indexer_seconds.select(
-        F.col("indexer").alias("l_indexer"), F.col("day").alias("l_day"),
-        "seconds_behind_peers", "share_queries_over_5min_behind", "share_with_block_time",
+        *keys, "seconds_behind_peers", "share_queries_over_5min_behind", "share_with_block_time"
     )
-    cond = null_safe_keys(indexer_daily, lagged, {"indexer": "l_indexer", "day": "l_day"})
-    return indexer_daily.join(lagged, cond, "left").select(
+    daily = indexer_daily.select("*", *keys[:2])
+    return daily.join(lagged, ["_ix_null", "_ix", "day"], "left").select(
         *INDEXER_DAILY_COLUMNS, "seconds_behind_peers", "share_queries_over_5min_behind", "share_with_block_time"
     )
 
