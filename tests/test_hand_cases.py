@@ -227,3 +227,17 @@ def test_check_day_complete_can_require_both_topics(spark):
     assert checks.check_day_complete(res, DAY).count() == 0
     got = [tuple(r) for r in checks.check_day_complete(res, DAY, require_present=True).collect()]
     assert got == [("2026-09-07", "query", "not posted")]
+
+
+def test_served_share_null_never_matches_and_may_exceed_one(spark):
+    alloc = spark.createDataFrame(
+        [("ix", "Qm", "base", "gw", DAY, 150.0, 140.0), ("ix", "Qm", "base", None, DAY, 10.0, 10.0)],
+        "indexer string, deployment string, chain string, gateway string, day date, query_count double, num_200 double",
+    )
+    gateway = spark.createDataFrame(
+        [("Qm", "base", "gw", DAY, 100.0, 3), ("Qm", "base", None, DAY, 50.0, 3)],
+        "deployment string, chain string, gateway string, day date, query_count double, buckets bigint",
+    )
+    out = {r.gateway: r for r in analysis.served_share(alloc, gateway).collect()}
+    assert (out["gw"].query_share, out["gw"].success_share) == (1.5, 1.4)
+    assert (out[None].gateway_query_count, out[None].query_share) == (None, None)
