@@ -3,74 +3,60 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A single blank between two other characters always starts a new piece of byte-level tokenizers, so the
-# texts between such blanks can be encoded on their own.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_ODD_BLANKS = re.compile(r"  |\s\n|\n\s|[^\S \n]")
-
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 class TextEncoder:
-    """Encodes texts to the ids that the tokenizer gives, remembering the ids of recurring words."""
+    """Encodes texts to the ids that the tokenizer gives, remembering the ids of recurring words.
+
+    A blank between two characters that are not white space always starts a new piece of a byte-level
+    tokenizer. So a text without other blanks is the sequence of its words, each encoded on its own."""
 
-    def __init__(self, tokenizer_file: str, max_remembered: int = 600_000):
+    def __init__(self, tokenizer_file: str, max_remembered: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.split_pieces, self.tokenize_piece = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.starts = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.starts[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True  # a leading blank
+        self.pieces: dict[str, bytes] = {}
         self.remembered: dict[str, bytes] = {}
         self.max_remembered = max_remembered
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one go; each starts with the only blank-led piece it has."""
-        if len(self.remembered) > self.max_remembered:
-            self.remembered = {}
-        ids = self._encode(" " + " ".join(words))
-        cuts = np.flatnonzero(self.starts[ids])
-        if len(cuts) != len(words):
-            raise ValueError("the tokenizer does not start a piece at each blank")
-        data, ends = ids.tobytes(), [*(cuts[1:] * 4).tolist(), len(ids) * 4]
-        self.remembered.update((w, data[a:b]) for w, a, b in zip(words, (cuts * 4).tolist(), ends))
+    def _word(self, word: str) -> bytes:
+        """The ids of a word after a blank. Its pieces recur more often than itself and are remembered too."""
+        ids = b""
+        for piece, _ in self.split_pieces(" " + word):
+            known = self.pieces.get(piece)
+            if known is None:
+                known = self.pieces[piece] = np.array([t.id for t in self.tokenize_piece(piece)], dtype=np.uint32).tobytes()
+            ids += known
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, without special tokens added."""
-        plain, split = {}, {}
-        for i, text in enumerate(texts):
-            if not text or any(s in text for s in self.special):
-                plain[i] = self._encode(text)
-                continue
-            words = _CUT.split(text) if _ODD_BLANKS.search(text) or text[0] == " " or text[-1] == " " else text.split(" ")
-            # The first word has no blank before it, and words with odd blanks in them are rare: both go whole.
-            split[i] = words
-        new = {w for words in split.values() for w in words[1:] if w not in self.remembered}
-        odd = {w for w in new if " " in w}
-        new = list(new - odd)
-        if len(self.remembered) + len(new) > self.max_remembered:
-            self.remembered = {}
-            new = list({w for words in split.values() for w in words[1:]} - odd)
-        for start in range(0, len(new), 20_000):
-            self._learn(new[start:start + 20_000])
-        known = self.remembered
-        whole = {w: self._encode(" " + w).tobytes() for w in odd}
-        known.update(whole)
+        if len(self.remembered) > self.max_remembered:
+            self.remembered, self.pieces = {}, {}
+        recall = self.remembered.get
+        split = [text.split(" ") for text in texts]
+        found = [list(map(recall, words)) for words in split]
+        missing = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
+        odd = {w for w in missing if not w or w[0].isspace() or w[-1].isspace() or any(s in w for s in self.special)}
+        self.remembered.update((w, self._word(w)) for w in missing - odd)
         out = []
-        for i in range(len(texts)):
-            if i in plain:
-                out.append(plain[i])
+        for text, words, ids in zip(texts, split, found):
+            if None in ids:
+                ids = list(map(recall, words))
+            if None in ids:  # white space beside a blank, or a special token's text
+                out.append(self._encode(text))
             else:
-                first, *rest = split[i]
-                out.append(np.frombuffer(self._encode(first).tobytes() + b"".join(map(known.__getitem__, rest)), dtype=np.uint32))
+                ids[0] = self._encode(words[0]).tobytes()  # the first word has no blank before it
+                out.append(np.frombuffer(b"".join(ids), dtype=np.uint32))
         return out
