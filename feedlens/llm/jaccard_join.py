@@ -48,7 +48,13 @@ class JoinSettings:
     # Sets smaller than this are compared by their first n-grams, not by fragments.
     small: int = 50
     hubs: int = 32
-    members_per_task: int = 256
+    members_per_block: int = 256
+    # Fragments that one task compares, from one large cluster or many small ones.
+    rows_per_task: int = 4096
+    # N-grams that occur in this many of about so many sampled texts count as common. They are left out of
+    # the signatures, which makes fewer candidates but never loses one.
+    sample: int = 20_000
+    common: int = 3
     # Members whose keys are broadcast at most, to pick their texts; more are joined by a shuffle.
     broadcast_members: int = 2_000_000
 
@@ -71,10 +77,13 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
 
 
 class Signatures:
-    """Values of which two linked, unequal sets have at least one in common."""
+    """Values of which two linked, unequal sets have at least one in common.
 
-    def __init__(self, settings: JoinSettings):
-        self.settings = settings
+    Leaving out common n-grams only lowers the number in which two sets differ, so every argument holds for
+    the rest of the sets; a set with too small a rest also has signatures that include common n-grams."""
+
+    def __init__(self, settings: JoinSettings, common: np.ndarray):
+        self.settings, self.common = settings, common
         self.first = [1, 2]  # the smallest set size of each size class
 
     def _classes(self, size: int):
@@ -88,32 +97,52 @@ class Signatures:
             number -= 1
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        t, size, found = self.settings.percent, len(grams), []
-        shared = size - (-(-size * t // 100)) + 1
-        for number, largest in self._classes(size) if size else ():
+        t, found, rest = self.settings.percent, [], grams
+        if len(self.common) and len(grams):
+            at = np.minimum(np.searchsorted(self.common, grams), len(self.common) - 1)
+            rest = grams[self.common[at] != grams]
+        for number, largest in self._classes(len(grams)) if len(grams) else ():
             errors = largest * (100 - t) // t  # most n-grams that are in one set only
             if errors == 0:
                 continue
             mark = np.uint64((number + 1) * int(_ODD[2]) % (1 << 64))
-            prefix = _mix(grams[:shared] ^ mark)
+            if len(rest) <= errors:  # the sets may share common n-grams only
+                found.append(_mix(~grams[:errors + 1] ^ mark))
+            # At most ``errors`` n-grams come before the first shared one.
+            prefix = _mix(rest[:errors + 1] ^ mark)
             if largest < self.settings.small:
                 found.append(prefix)
                 continue
             fragments = errors + 2 + errors // 5
-            place = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+            place = ((rest >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
             cuts = np.searchsorted(place, np.arange(fragments + 1, dtype=np.uint64))
-            full = np.diff(cuts) >= 2  # a single n-gram may be a common one and says little
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(grams))])
+            full = np.diff(cuts) >= 2  # a single n-gram says little
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(rest))])
             values = _mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mark + np.arange(fragments, dtype=np.uint64))
             found.append(values[full])
-            if fragments - int(full.sum()) >= fragments - errors:  # equal fragments may all be nearly empty
+            if int(full.sum()) <= errors:  # equal fragments may all be nearly empty
                 found.append(_mix(prefix))
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _describe(settings: JoinSettings):
+def common_ngrams(rows: DataFrame, settings: JoinSettings) -> np.ndarray:
+    """The n-grams found in several texts of a sample of bounded size, sorted."""
+    total = rows.count()
+    share = min(1.0, settings.sample / max(total, 1))
+
+    def cut(batches):
+        for (texts,) in slices(batches):
+            sets = [ngram_set(t, settings.words) for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["gram"])
+
+    chosen = rows.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    found = chosen.mapInArrow(cut, "gram long").groupBy("gram").count().filter(F.col("count") >= settings.common).select("gram").toPandas()
+    return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
+
+
+def _describe(settings: JoinSettings, common: np.ndarray):
     def describe(batches):
-        signatures = Signatures(settings)
+        signatures = Signatures(settings, common)
         for keys, texts in slices(batches):
             sets = [ngram_set(t, settings.words) for t in texts]
             yield pa.RecordBatch.from_arrays([
@@ -142,23 +171,28 @@ def _fragments(settings: JoinSettings):
 
 
 def _count_overlaps(hubs: int):
-    """Partial overlaps of a task's members with its hubs in one fragment: one array for each member."""
+    """Partial overlaps of members with the hubs they meet in one fragment: one array for each member."""
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        is_hub = rows["place"] >= 0
-        hub, member = rows[is_hub], rows[~is_hub]
-        arrays = [np.frombuffer(b, np.uint64) for b in hub["grams"]]
-        theirs = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
-        owner = np.repeat(hub["place"].to_numpy(), [len(a) for a in arrays])
-        order = np.argsort(theirs, kind="stable")
-        theirs, owner = theirs[order], owner[order]
-        out = []
-        for grams in member["grams"]:
-            own = np.frombuffer(grams, np.uint64)
-            low, high = np.searchsorted(theirs, own, "left"), np.searchsorted(theirs, own, "right")
-            n = high - low
-            at = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum()) if len(n) else np.zeros(0, int)
-            out.append(np.bincount(owner[at], minlength=hubs).astype(np.int64))
-        return pd.DataFrame({"key": member["key"].to_numpy(), "hub_block": member["hub_block"].to_numpy(), "overlaps": out})
+        rows = rows.sort_values("meeting", kind="stable")
+        meeting, place = rows["meeting"].to_numpy(), rows["place"].to_numpy()
+        grams = [np.frombuffer(b, np.uint64) for b in rows["grams"]]
+        cuts = [*np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1)).tolist(), len(rows)]
+        out = np.zeros((len(rows), hubs), np.int32)
+        for start, end in zip(cuts, cuts[1:]):
+            sizes = [len(g) for g in grams[start:end]]
+            everything = np.concatenate(grams[start:end])
+            owner = np.repeat(np.arange(start, end), sizes)
+            is_hub = place[owner] >= 0
+            order = np.argsort(everything[is_hub], kind="stable")
+            theirs, hub = everything[is_hub][order], place[owner[is_hub]][order]
+            own, member = everything[~is_hub], owner[~is_hub]
+            low = np.searchsorted(theirs, own, "left")
+            n = np.searchsorted(theirs, own, "right") - low
+            own_at = np.repeat(np.arange(len(own)), n)
+            at = np.arange(len(own_at)) - np.repeat(np.cumsum(n) - n, n) + low[own_at]
+            out[start:end] = np.bincount((member[own_at] - start) * hubs + hub[at], minlength=(end - start) * hubs).reshape(-1, hubs)
+        kept = place < 0
+        return pd.DataFrame({"key": rows["key"].to_numpy()[kept], "hub_block": rows["hub_block"].to_numpy()[kept], "overlaps": list(out[kept])})
 
     return count
 
@@ -174,9 +208,10 @@ def compare(members: DataFrame, hubs: DataFrame, fragments: DataFrame, settings:
     spread = members.groupBy("cluster").agg(F.first("blocks").alias("blocks"))
     left = members.select("cluster", "key", F.pmod(F.xxhash64("key"), "blocks").alias("member_block")).join(blocks, "cluster")
     right = hubs.join(spread, "cluster").select("cluster", "key", "hub_block", "place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("member_block"))
-    columns = ["cluster", "key", "hub_block", "member_block", "place"]
+    columns = ["key", "hub_block", "place", F.xxhash64("cluster", "hub_block", "member_block").alias("meeting")]
+    tasks = -(-left.count() // settings.rows_per_task) or 1
     rows = left.withColumn("place", F.lit(-1)).select(columns).unionAll(right.select(columns)).join(fragments, "key")
-    partial = rows.groupBy("cluster", "hub_block", "member_block", "fragment").applyInPandas(_count_overlaps(settings.hubs), "key long, hub_block long, overlaps array<long>")
+    partial = rows.groupBy("fragment", F.pmod("meeting", F.lit(tasks)).alias("task")).applyInPandas(_count_overlaps(settings.hubs), "key long, hub_block long, overlaps array<int>")
     total = partial.groupBy("key", "hub_block").agg(F.array(*[F.sum(F.col("overlaps")[i]) for i in range(settings.hubs)]).alias("overlaps"))
     listed = hubs.groupBy("cluster", "hub_block").agg(F.collect_list(F.struct("place", "key", "size")).alias("hubs"))  # at most settings.hubs
     pairs = total.join(members.select("cluster", "key", "size"), "key").join(listed, ["cluster", "hub_block"])
@@ -188,8 +223,9 @@ def compare(members: DataFrame, hubs: DataFrame, fragments: DataFrame, settings:
 def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    described = rows.mapInArrow(_describe(settings), "key long, size long, digest binary, signatures array<long>")
-    sets = materialize(described.select("key", "size", "digest"), "sets")
+    common = common_ngrams(rows, settings)
+    described = materialize(rows.mapInArrow(_describe(settings, common), "key long, size long, digest binary, signatures array<long>"), "sets")
+    sets = described.select("key", "size", "digest")
     # Equal sets collapse before the shuffle.
     unequal = described.filter("size > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("key"), F.first("signatures").alias("signatures"))
     signed = unequal.select("key", F.explode("signatures").alias("signature"))
@@ -202,7 +238,7 @@ def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: st
     members = materialize(
         clusters.join(spread, "component").join(strength, "node", "left").join(sizes, F.col("node") == F.col("key"))
         .select(F.col("component").alias("cluster"), "key", "size", "m", F.coalesce("n", F.lit(0)).alias("n"),
-                F.ceil(F.col("m") / settings.members_per_task).alias("blocks")), "members")
+                F.ceil(F.col("m") / settings.members_per_block).alias("blocks")), "members")
     keys = members.select("key")
     keys = F.broadcast(keys) if members.count() <= settings.broadcast_members else keys
     fragments = materialize(rows.join(keys, "key").mapInArrow(_fragments(settings), "key long, fragment int, grams binary").dropDuplicates(["key", "fragment"]), "fragments")
