@@ -125,11 +125,22 @@ def merge_touched_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_new_documents(spark: SparkSession, tables: FeedTables, store_root: str, daily_root: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
-    """Recompute the days touched by the store's typed rows and replace them in the daily table."""
-    new_rows = store.stored_rows(spark, store_root, "indexer")
-    touched = daily.days_of(new_rows, cfg)
-    if touched:
-        daily.update_days(ingest.with_store(tables, store_root), touched, daily_root, versions.attempt_name(1), cfg)
+    """Recompute the days touched by documents that were stored or replaced since the last merge, and
+    replace them in the daily table."""
+    merged = f"{daily_root}/merged"
+    runs = store.committed_runs(spark, store_root)
+    if store.exists(spark, merged):
+        runs = runs.join(spark.read.schema("run string").parquet(merged), "run", "left_anti")
+    names = [r[0] for r in runs.collect()]  # the runs since the last merge
+    if names:
+        new = spark.createDataFrame([(n,) for n in names], "run string")
+        records = store.read_committed(spark, store_root, store.DOC_TABLES["indexer"], store.RECORDS).join(new, "run", "left_semi")
+        # Rows of replaced versions count too: their days may have lost them.
+        rows = store.all_rows(spark, store_root, "indexer").join(records.select(*store.DOCUMENT), [*store.DOCUMENT], "left_semi")
+        touched = daily.days_of(rows, cfg)
+        if touched:
+            daily.update_days(ingest.with_store(tables, store_root), touched, daily_root, versions.attempt_name(1), cfg)
+        new.coalesce(1).write.mode("append").parquet(merged)
     return daily.read_daily(spark, daily_root)
 
 
@@ -142,30 +153,19 @@ def follow_ingest(
     land_root, store_root = f"{work}/landed", f"{work}/store"
     checkpoint_root(spark)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        versions.land(split_batch(batch, "edge_txs"), land_root, "edge_txs", batch_id)
-        land_fetches(split_batch(batch, "fetched_docs"), land_root, batch_id)
-        tables = static.replace(
+    def landed() -> FeedTables:
+        return static.replace(
             edge_txs=versions.landed(spark, land_root, "edge_txs", schemas.EDGE_TXS),
             fetched_docs=landed_fetches(spark, land_root),
         )
-        ingest.ingest_feed(tables, store_root, cfg)
-
-    run_available(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint)
-    return latest_statuses(spark, store_root)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        versions.land(split_batch(batch, "edge_txs"), land_root, "edge_txs", batch_id)
+        land_fetches(split_batch(batch, "fetched_docs"), land_root, batch_id)
+        ingest.ingest_feed(landed(), store_root, cfg)
 
-def latest_statuses(spark: SparkSession, store_root: str) -> DataFrame:
-    """Each reference's status in the newest committed run that considered it."""
-    runs = store.committed_runs(spark, store_root)
-    if not runs:
-        return spark.createDataFrame([], "topic string, block_number bigint, cid string, status string, rows bigint")
-    parts = [spark.read.parquet(f"{r}/status").withColumn("run", F.lit(i)) for i, r in enumerate(runs)]
-    allruns = parts[0]
-    for p in parts[1:]:
-        allruns = allruns.unionByName(p)
-    newest = allruns.groupBy("topic", "block_number", "cid").agg(F.max("run").alias("run"))
-    return allruns.join(newest, ["topic", "block_number", "cid", "run"], "left_semi").select(*ingest.STATUS_COLUMNS)
+    run_available(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint)
+    return ingest.current_statuses(landed(), store_root, cfg)
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def resolution_states(tables: FeedTables, give_up_after: int = 86_400, cfg: Feed
         .crossJoin(F.broadcast(newest))
     )
     deadline = F.col("block_timestamp") + F.lit(give_up_after)
-    in_time = (F.col("status") == F.lit("stored")) & (F.unix_seconds("fetched_at") <= deadline)
+    in_time = (F.col("status") == F.lit("stored")) & (F.unix_micros("fetched_at") <= deadline * 1_000_000)
     state = (
         F.when(F.col("already").isNotNull() | in_time, F.lit("stored"))
         .when(F.col("newest_call") > deadline, F.lit("given_up"))
@@ -211,7 +211,8 @@ def resolution_states(tables: FeedTables, give_up_after: int = 86_400, cfg: Feed
 def health_tables(tables: FeedTables, states: DataFrame, cfg: FeedConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Freshness and day resolution with stored = stored documents plus references resolved in time."""
     f = Feed(tables, cfg)
-    resolved = states.filter((F.col("state") == F.lit("stored"))).select(*documents.REF_KEY)
+    # Documents stored earlier are in f.stored already, if they are verified.
+    resolved = states.filter(F.col("resolved_at").isNotNull()).select(*documents.REF_KEY)
     stored = f.stored.unionByName(resolved).distinct()
     return health.feed_freshness(f.postings, stored, cfg), health.day_resolution(f.postings, stored)
 

@@ -65,20 +65,58 @@ def test_ingest_stores_once_across_reruns_and_stops(spark, scratch):
     tables = landed_feed().tables(spark)
     root = f"{scratch}/store"
     # A run stopped before its commit marker leaves rows nobody reads.
-    stopped = store.new_run(root)
-    ingest.typed_rows(ingest.decide(tables, SMALL_CAPS), tables.edge_txs, "indexer").write.partitionBy("day").parquet(
-        f"{stopped}/attempt_rows")
+    store.append(ingest.typed_rows(ingest.decide(tables, SMALL_CAPS), tables.edge_txs, "indexer"), root, "attempt_rows", store.new_run(), ("day",))
     first = {r.cid: (r.status, r.rows) for r in ingest.ingest_feed(tables, root, SMALL_CAPS).collect()}
     assert first == {"good": ("stored", 2), "mistyped": ("refused", 0), "big": ("refused", 0),
                      "damaged": ("unverified", 0), "never": ("pending", 0), "object": ("refused", 0)}
     second = {r.cid: r.status for r in ingest.ingest_feed(tables, root, SMALL_CAPS).collect()}
-    assert "good" not in second and second["never"] == "pending"
+    assert second == {cid: status for cid, (status, _) in first.items() if cid != "good"}
+    assert spark.read.parquet(f"{root}/quarantine").count() == 3
     assert store.stored_rows(spark, root, "indexer").count() == 2
     assert store.stored_docs(spark, root, "indexer").count() == 1
     merged = FeedPlan(ingest.with_store(tables, root), SMALL_CAPS)
     assert sorted((r.indexer, r.query_count) for r in merged.indexer_daily.collect()) == [("0xaa", 100.0), ("0xbb", 60.0)]
 
 
+def test_documents_are_written_once_on_replay(spark, scratch, small_root):
+    from feedlens.sources.tables import FeedTables
+
+    tables = FeedTables.load(spark, small_root)
+    for _ in range(3):
+        store.write_documents(tables, f"{scratch}/store")
+    assert store.stored_docs(spark, f"{scratch}/store", "indexer").count() == tables.attempt_docs.count()
+    assert store.stored_rows(spark, f"{scratch}/store", "indexer").count() == tables.attempt_rows.count()
+
+
+def written(spark, root):
+    docs = {(r.block_number, r.log_index, r.cid, r.tx_hash) for r in store.stored_docs(spark, root, "indexer").collect()}
+    return docs, sorted((r.cid, r.element, r.source_log_index, r.query_count) for r in store.stored_rows(spark, root, "indexer").collect())
+
+
+def test_many_runs_in_any_order_store_what_one_run_stores(spark, scratch):
+    """Made-up feed: a stranger names the publisher's document earlier in its block, and the earliest fetch
+    of a document is a damaged one; both arrive last."""
+    good = [json.dumps([attempt("0xAA", "Qm1", T0 + 300 * i, 100 + i, 90)]) for i in range(5)]
+    whole, root = Feed(), f"{scratch}/many"
+    steps = [Feed() for _ in range(6)]
+    for i in range(5):
+        for f in (whole, *steps[i:]):
+            f.post(10 + i, 5, PUBLISHER, posting(TOPICS["indexer"], f"doc{i}", T0 + 300 * (i + 1)))
+            f.fetch(f"doc{i}", AT, "ok", good[i], sha(good[i]))
+    for f in (whole, steps[5]):
+        f.post(10, 1, STRANGER, posting(TOPICS["indexer"], "doc0", T0 + 300))
+        f.fetch("doc1", AT - dt.timedelta(hours=1), "ok", good[1][:-2], sha(good[1]))
+    for f in steps:
+        last = {r.cid: r.status for r in ingest.ingest_feed(f.tables(spark), root).collect()}
+    one = ingest.ingest_feed(whole.tables(spark), f"{scratch}/one")
+    assert last["doc0"] == "stored" and last["doc1"] == "unverified"
+    assert written(spark, root) == written(spark, f"{scratch}/one")
+    key = lambda rows: sorted((r.cid, r.status, r.rows) for r in rows.collect())
+    assert key(ingest.current_statuses(whole.tables(spark), root)) == key(one)
+    plan = FeedPlan(ingest.with_store(whole.tables(spark), root))
+    assert sum(r.query_count for r in plan.indexer_daily.collect()) == 102 + 103 + 104
+
+
 def test_daily_from_documents_uses_every_document_of_the_day(spark):
     tables = landed_feed().tables(spark)
     plan = FeedPlan(tables)
