@@ -260,164 +260,3 @@ def bad_bucket_streaks(indexer_bucket: DataFrame, cfg: FeedConfig = DEFAULT) ->
         "num_200",
         ratio("num_200", "query_count").alias("success_rate"),
     )
-
-
-# Reference SQL. Day parameters follow the jobs: the latest day with kept attempt rows, and the seven
-# days ending on it.
-FIGURES_DAY_SQL = """
-figures_day AS (
-  SELECT max(day) AS d FROM indexer_attempts
-)"""
-
-DAILY_LEADERBOARD_SQL = """
-daily_leaderboard AS (
-  SELECT CAST(row_number() OVER (ORDER BY query_count DESC NULLS LAST, indexer) AS INTEGER) AS rank, i.*
-  FROM indexer_daily i WHERE day = (SELECT d FROM figures_day)
-)"""
-
-LAG_LEADERBOARD_SQL = """
-lag_leaderboard AS (
-  SELECT CAST(row_number() OVER (ORDER BY seconds_behind_peers DESC, indexer) AS INTEGER) AS rank, indexer,
-         seconds_behind_peers, share_queries_over_5min_behind, share_with_block_time
-  FROM indexer_seconds_behind
-  WHERE day = (SELECT d FROM figures_day) AND seconds_behind_peers IS NOT NULL
-)"""
-
-INDEXER_DAY_REPORT_SQL = """
-indexer_day_report AS (
-  SELECT d.*, s.seconds_behind_peers, s.share_queries_over_5min_behind, s.share_with_block_time
-  FROM indexer_daily d LEFT JOIN indexer_seconds_behind s ON s.indexer IS NOT DISTINCT FROM d.indexer AND s.day = d.day
-)"""
-
-DEPLOYMENT_DAY_OVERVIEW_SQL = """
-deployment_day_overview AS (
-  SELECT l.deployment, l.chain, l.day, count(*) AS indexers, sum(l.query_count) AS attempt_queries,
-         any_value(g.q) AS gateway_queries, any_value(f.floor_seconds_behind) AS floor_seconds_behind,
-         any_value(f.credible_peers) AS credible_peers
-  FROM indexer_deployment_lag l
-  LEFT JOIN (SELECT deployment, chain, day, sum(query_count) AS q FROM deployment_daily GROUP BY ALL) g
-    ON g.deployment = l.deployment AND g.chain = l.chain AND g.day = l.day
-  LEFT JOIN deployment_lag_floor f ON f.deployment = l.deployment AND f.chain = l.chain AND f.day = l.day
-  GROUP BY l.deployment, l.chain, l.day
-)"""
-
-SERVED_SHARE_SQL = """
-served_share AS (
-  SELECT a.indexer, a.deployment, a.chain, a.gateway, a.day, a.query_count, a.num_200,
-         d.query_count AS gateway_query_count,
-         a.query_count / nullif(d.query_count, 0) AS query_share,
-         a.num_200 / nullif(d.query_count, 0) AS success_share
-  FROM allocation_daily a
-  LEFT JOIN deployment_daily d
-    ON d.deployment = a.deployment AND d.chain = a.chain AND d.gateway = a.gateway AND d.day = a.day
-)"""
-
-ALLOCATION_PERIOD_ROLLUP_SQL = """
-allocation_period_rollup AS (
-  SELECT indexer, deployment, chain, gateway, (SELECT d - 6 FROM figures_day) AS first_day,
-         (SELECT d FROM figures_day) AS last_day, count(*) AS days,
-         sum(query_count) AS query_count, sum(num_200) AS num_200, sum(total_query_fees) AS total_query_fees,
-         CAST(sum(buckets) AS BIGINT) AS buckets, CAST(sum(bad_buckets) AS BIGINT) AS bad_buckets,
-         sum(num_200) / nullif(sum(query_count), 0) AS success_rate,
-         sum(latency_x_queries) / nullif(sum(query_count), 0) AS latency_ms,
-         sum(blocks_behind_x_queries) / nullif(sum(query_count), 0) AS blocks_behind,
-         sum(total_query_fees) / nullif(sum(query_count), 0) AS avg_query_fee
-  FROM allocation_daily
-  WHERE day BETWEEN (SELECT d - 6 FROM figures_day) AND (SELECT d FROM figures_day)
-  GROUP BY indexer, deployment, chain, gateway
-)"""
-
-INDEXER_PERIOD_ROLLUP_SQL = """
-indexer_period_rollup AS (
-  SELECT i.indexer, (SELECT d - 6 FROM figures_day) AS first_day, (SELECT d FROM figures_day) AS last_day,
-         count(*) AS days, sum(i.query_count) AS query_count, sum(i.num_200) AS num_200,
-         sum(i.total_query_fees) AS total_query_fees,
-         sum(i.num_200) / nullif(sum(i.query_count), 0) AS success_rate,
-         any_value(w.lat) / nullif(any_value(w.q), 0) AS latency_ms,
-         any_value(w.bb) / nullif(any_value(w.q), 0) AS blocks_behind,
-         sum(i.total_query_fees) / nullif(sum(i.query_count), 0) AS avg_query_fee,
-         CAST(sum(i.buckets) AS BIGINT) AS buckets, CAST(sum(i.bad_buckets) AS BIGINT) AS bad_buckets
-  FROM indexer_daily i
-  LEFT JOIN (SELECT indexer, sum(query_count) AS q, sum(latency_x_queries) AS lat, sum(blocks_behind_x_queries) AS bb
-             FROM allocation_daily
-             WHERE day BETWEEN (SELECT d - 6 FROM figures_day) AND (SELECT d FROM figures_day)
-             GROUP BY indexer) w ON w.indexer IS NOT DISTINCT FROM i.indexer
-  WHERE i.day BETWEEN (SELECT d - 6 FROM figures_day) AND (SELECT d FROM figures_day)
-  GROUP BY i.indexer
-)"""
-
-ROLLING_INDEXER_QUALITY_SQL = """
-rolling_days AS (
-  SELECT indexer, day, sum(query_count) AS q, sum(num_200) AS n, sum(latency_x_queries) AS lat,
-         sum(blocks_behind_x_queries) AS bb
-  FROM allocation_daily GROUP BY ALL
-),
-rolling_indexer_quality AS (
-  SELECT a.indexer, a.day, CAST(count(*) AS INTEGER) AS days_present, sum(b.q) AS query_count,
-         sum(b.n) / nullif(sum(b.q), 0) AS success_rate, sum(b.lat) / nullif(sum(b.q), 0) AS latency_ms,
-         sum(b.bb) / nullif(sum(b.q), 0) AS blocks_behind
-  FROM rolling_days a JOIN rolling_days b
-    ON b.indexer IS NOT DISTINCT FROM a.indexer AND b.day BETWEEN a.day - 6 AND a.day
-  GROUP BY a.indexer, a.day
-)"""
-
-INDEXER_DAY_OVER_DAY_SQL = """
-indexer_day_over_day AS (
-  SELECT indexer, day, query_count, success_rate, prev_day, prev_query_count, prev_success_rate,
-         query_count - prev_query_count AS query_change, success_rate - prev_success_rate AS success_change,
-         CAST(day - prev_day AS INTEGER) AS gap_days
-  FROM (SELECT *, lag(day) OVER w AS prev_day, lag(query_count) OVER w AS prev_query_count,
-               lag(success_rate) OVER w AS prev_success_rate
-        FROM indexer_daily WINDOW w AS (PARTITION BY indexer ORDER BY day))
-)"""
-
-WORST_BUCKETS_TOP_SQL = """
-worst_buckets_top AS (
-  SELECT day, CAST(rank AS INTEGER) AS rank, indexer, bucket_start, query_count, num_200, success_rate
-  FROM (SELECT *, num_200 / query_count AS success_rate,
-               row_number() OVER (PARTITION BY day ORDER BY num_200 / query_count, query_count DESC, indexer,
-                                  bucket_start) AS rank
-        FROM indexer_bucket WHERE query_count >= 50 AND num_200 IS NOT NULL)
-  WHERE rank <= 10
-)"""
-
-ALLOCATION_CHANGES_SQL = """
-alloc_present AS (
-  SELECT DISTINCT indexer, deployment, chain, gateway, day FROM allocation_daily
-),
-alloc_days AS (
-  SELECT DISTINCT day FROM alloc_present
-),
-allocation_changes AS (
-  SELECT p.day, p.indexer, p.deployment, p.chain, p.gateway, 'appeared' AS change
-  FROM alloc_present p
-  WHERE p.day - 1 IN (SELECT day FROM alloc_days)
-    AND NOT EXISTS (SELECT 1 FROM alloc_present q
-                    WHERE q.day = p.day - 1 AND q.indexer IS NOT DISTINCT FROM p.indexer
-                      AND q.deployment IS NOT DISTINCT FROM p.deployment AND q.chain IS NOT DISTINCT FROM p.chain
-                      AND q.gateway IS NOT DISTINCT FROM p.gateway)
-  UNION ALL
-  SELECT p.day + 1, p.indexer, p.deployment, p.chain, p.gateway, 'departed'
-  FROM alloc_present p
-  WHERE p.day + 1 IN (SELECT day FROM alloc_days)
-    AND NOT EXISTS (SELECT 1 FROM alloc_present q
-                    WHERE q.day = p.day + 1 AND q.indexer IS NOT DISTINCT FROM p.indexer
-                      AND q.deployment IS NOT DISTINCT FROM p.deployment AND q.chain IS NOT DISTINCT FROM p.chain
-                      AND q.gateway IS NOT DISTINCT FROM p.gateway)
-)"""
-
-BAD_BUCKET_STREAKS_SQL = """
-streak_marks AS (
-  SELECT *, CASE WHEN bucket_start - lag(bucket_start) OVER (PARTITION BY indexer ORDER BY bucket_start) = 300
-                 THEN 0 ELSE 1 END AS brk
-  FROM indexer_bucket WHERE query_count >= 50 AND num_200 < 0.9 * query_count
-),
-streak_ids AS (
-  SELECT *, sum(brk) OVER (PARTITION BY indexer ORDER BY bucket_start ROWS UNBOUNDED PRECEDING) AS streak
-  FROM streak_marks
-),
-bad_bucket_streaks AS (
-  SELECT indexer, min(bucket_start) AS streak_start, max(bucket_start) + 300 AS streak_end, count(*) AS buckets,
-         sum(query_count) AS query_count, sum(num_200) AS num_200, sum(num_200) / nullif(sum(query_count), 0) AS success_rate
-  FROM streak_ids GROUP BY indexer, streak
-)"""

@@ -187,99 +187,3 @@ def entity_by_id(calls: DataFrame, id_text: str) -> DataFrame:
         "input",
         "tx_from",
     )
-
-
-# Reference SQL (DuckDB) for the relations above, one CTE each, over the base tables by name. They are
-# chained by feedlens.plans.reference_sql and used by the tests to check the DataFrame code.
-CONTRACT_CALLS_SQL = """
-contract_calls AS (
-  SELECT block_number, log_index, block_timestamp, tx_hash, lower(selector) AS selector, input,
-         lower(tx_from) AS tx_from
-  FROM (SELECT *, row_number() OVER (PARTITION BY block_number, log_index ORDER BY _seq) AS copy
-        FROM edge_txs
-        WHERE lower(address) = '0x7c1e5a90d2f4b3c86e0a9f17d5b2c4e6a8f03d91' AND block_number >= 44034560)
-  WHERE copy = 1
-)"""
-
-DECODE_CALLS_SQL = """
-decode_calls AS (
-  SELECT block_number, log_index, block_timestamp, tx_from,
-         CASE WHEN s LIKE '0x%'
-               AND substr(s, 3, 64) = repeat('0', 62) || '20'
-               AND substr(s, 67, 56) = repeat('0', 56)
-               AND regexp_full_match(substr(s, 123, 8), '[0-9a-f]{8}')
-               AND length(substr(s, 131)) >= 2 * CAST('0x' || substr(s, 123, 8) AS BIGINT)
-              THEN '0x' || substr(s, 131, 2 * CAST('0x' || substr(s, 123, 8) AS BIGINT)) END AS payload
-  FROM (SELECT *, lower(input) AS s FROM contract_calls WHERE selector = '0x53b73447')
-)"""
-
-POSTED_OBJECTS_SQL = """
-payload_lists AS (
-  SELECT block_number, log_index, block_timestamp, tx_from,
-         CASE WHEN TRY(json_type(t)) = 'OBJECT' THEN [t::JSON]
-              WHEN TRY(json_type(t)) = 'ARRAY'
-               AND list_bool_and(list_transform(json_extract(t, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
-              THEN json_extract(t, '$[*]') END AS objs
-  FROM (SELECT *, TRY(decode(unhex(substr(payload, 3)))) AS t FROM decode_calls)
-),
-posted_objects AS (
-  SELECT block_number, log_index, block_timestamp, tx_from, position,
-         CASE json_extract_string(obj, '$.topic')
-           WHEN 'gateway_indexer_attempt_qos_5_minutes_prod_v3' THEN 'indexer'
-           WHEN 'gateway_query_result_qos_5_minutes_prod_v3' THEN 'query' END AS topic,
-         json_extract_string(obj, '$.hash') AS hash_text,
-         CASE WHEN json_type(obj, '$.hash') = 'VARCHAR' THEN json_extract_string(obj, '$.hash') END AS hash_string,
-         CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT')
-                OR (json_type(obj, '$.timestamp') = 'VARCHAR'
-                    AND regexp_full_match(json_extract_string(obj, '$.timestamp'), '-?[0-9]+'))
-              THEN TRY_CAST(json_extract_string(obj, '$.timestamp') AS BIGINT) END AS "timestamp"
-  FROM (SELECT *, UNNEST(objs) AS obj, UNNEST(range(len(objs))) AS position FROM payload_lists WHERE objs IS NOT NULL)
-  WHERE json_extract_string(obj, '$.topic') IN ('gateway_indexer_attempt_qos_5_minutes_prod_v3',
-                                                'gateway_query_result_qos_5_minutes_prod_v3')
-)"""
-
-DOCUMENT_REFS_SQL = """
-document_refs AS (
-  SELECT topic, block_number, cid, source_log_index, CAST(position AS INTEGER) AS position, tx_from, bucket_end
-  FROM (SELECT topic, block_number, hash_string AS cid, log_index AS source_log_index, position, tx_from,
-               "timestamp" AS bucket_end,
-               row_number() OVER (PARTITION BY topic, block_number, hash_string ORDER BY log_index, position) AS rn
-        FROM posted_objects WHERE hash_string IS NOT NULL)
-  WHERE rn = 1
-)"""
-
-PUBLISHED_CALLS_SQL = """
-published_calls AS (
-  SELECT block_number, log_index FROM decode_calls WHERE tx_from IN (SELECT address FROM publishers)
-)"""
-
-POSTINGS_SQL = """
-postings AS (
-  SELECT block_number, log_index, block_timestamp, topic, hash_text AS cid, "timestamp" - 300 AS bucket_start,
-         DATE '1970-01-01' + CAST(floor(("timestamp" - 300) / 86400) AS INTEGER) AS day
-  FROM posted_objects WHERE tx_from IN (SELECT address FROM publishers)
-)"""
-
-PUBLISHER_ACTIVITY_SQL = """
-publisher_activity AS (
-  SELECT d.tx_from AS sender,
-         DATE '1970-01-01' + CAST(floor(d.block_timestamp / 86400) AS INTEGER) AS day,
-         bool_or(d.tx_from IN (SELECT address FROM publishers)) AS listed,
-         count(*) AS calls,
-         CAST(sum(coalesce(p.n, 0)) AS BIGINT) AS postings,
-         count(*) FILTER (WHERE coalesce(p.n, 0) = 0) AS bad_calls,
-         min(d.block_number) AS first_block, max(d.block_number) AS last_block
-  FROM decode_calls d
-  LEFT JOIN (SELECT block_number, log_index, count(*) AS n FROM posted_objects GROUP BY ALL) p
-    USING (block_number, log_index)
-  GROUP BY ALL
-)"""
-
-RECENT_CALLS_SQL = """
-recent_calls AS (
-  SELECT CAST(row_number() OVER (ORDER BY block_number DESC, log_index DESC) AS INTEGER) AS rank,
-         block_number, log_index, block_timestamp, tx_hash, selector, tx_from
-  FROM contract_calls
-  ORDER BY block_number DESC, log_index DESC
-  LIMIT 20
-)"""

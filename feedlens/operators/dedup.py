@@ -113,47 +113,3 @@ def duplicate_bucket_audit(trusted_attempts: DataFrame, trusted_results: DataFra
         "rows",
         "query_count",
     )
-
-
-INDEXER_ATTEMPTS_SQL = """
-indexer_attempts AS (
-  SELECT start_epoch AS bucket_start, end_epoch AS bucket_end, day, lower(indexer_wallet) AS indexer,
-         indexer_url, subgraph_deployment_ipfs_hash AS deployment, lower(chain) AS chain,
-         lower(gateway_id) AS gateway, query_count,
-         coalesce(num_indexer_200_responses, proportion_indexer_200_responses * query_count) AS num_200,
-         avg_indexer_latency_ms AS avg_latency_ms, max_indexer_latency_ms AS max_latency_ms,
-         stdev_indexer_latency_ms AS stdev_latency_ms, avg_indexer_blocks_behind AS avg_blocks_behind,
-         max_indexer_blocks_behind AS max_blocks_behind, avg_query_fee, max_query_fee, total_query_fees,
-         cid, verified, block_number, log_index, element
-  FROM trusted_attempts
-  QUALIFY rank() OVER (PARTITION BY day, start_epoch ORDER BY block_number, log_index) = 1
-)"""
-
-QUERY_RESULTS_SQL = """
-query_results AS (
-  SELECT start_epoch AS bucket_start, end_epoch AS bucket_end, day, subgraph_deployment_ipfs_hash AS deployment,
-         lower(chain) AS chain, lower(gateway_id) AS gateway, query_count, gateway_query_success_rate,
-         user_attributed_error_rate, avg_gateway_latency_ms, max_gateway_latency_ms, stdev_gateway_latency_ms,
-         avg_query_fee, max_query_fee, total_query_fees, most_recent_query_ts, cid, verified, block_number,
-         log_index, element
-  FROM trusted_results
-  QUALIFY rank() OVER (PARTITION BY day, start_epoch ORDER BY block_number, log_index) = 1
-)"""
-
-DUPLICATE_BUCKET_AUDIT_SQL = """
-audit_docs AS (
-  SELECT 'indexer' AS topic, day, start_epoch, block_number, log_index, min(cid) AS cid, count(*) AS rows,
-         sum(query_count) AS query_count
-  FROM trusted_attempts GROUP BY ALL
-  UNION ALL
-  SELECT 'query', day, start_epoch, block_number, log_index, min(cid), count(*), sum(query_count)
-  FROM trusted_results GROUP BY ALL
-),
-duplicate_bucket_audit AS (
-  SELECT topic, day, start_epoch AS bucket_start, block_number, log_index, cid, CAST(rank AS INTEGER) AS rank,
-         rank = 1 AS kept, rows, query_count
-  FROM (SELECT *, row_number() OVER (PARTITION BY topic, day, start_epoch ORDER BY block_number, log_index) AS rank,
-               count(*) OVER (PARTITION BY topic, day, start_epoch) AS documents
-        FROM audit_docs)
-  WHERE documents >= 2
-)"""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedlens.config import DEFAULT, FeedConfig
 from feedlens.operators.provenance import union_all
-from feedlens.operators.rollups import judged_bucket_aggregates
 from feedlens.sources.schemas import ELEMENT_SPECS, EPOCH_FIELDS
 
 REF_KEY = ["topic", "block_number", "cid"]
@@ -210,11 +209,15 @@ def daily_from_documents(fetched: DataFrame, refs: DataFrame, day, cfg: FeedConf
         F.sum("qc").alias("query_count"), F.sum("n200").alias("num_200"),
         F.sum("latw").alias("latw"), F.sum("bbw").alias("bbw"), F.sum("fees").alias("fees"),
     )
-    judged = judged_bucket_aggregates(cfg, start="start_epoch")
+    # Judged here on its own terms, so that a fault in the stored feed's judgement shows.
+    enough = F.col("query_count") >= cfg.min_queries
+    bad = enough & (F.col("num_200") < cfg.bad_below * F.col("query_count"))
+    rank = F.struct(F.coalesce(F.try_divide("num_200", "query_count"), F.lit(float("inf"))).alias("rate"), F.col("start_epoch").alias("start"))
     per_indexer = per_bucket.groupBy("indexer").agg(
         F.sum("query_count").alias("query_count"), F.sum("num_200").alias("num_200"),
         F.sum("latw").alias("latw"), F.sum("bbw").alias("bbw"), F.sum("fees").alias("total_query_fees"),
-        F.count(F.lit(1)).alias("buckets"), judged[0], judged[1],
+        F.count(F.lit(1)).alias("buckets"),
+        F.sum(bad.cast("long")).alias("bad"), F.min(F.when(enough, rank)).alias("worst"),
     )
     n_docs = used.agg(F.count(F.lit(1)).alias("documents"))
 
@@ -224,7 +227,7 @@ def daily_from_documents(fetched: DataFrame, refs: DataFrame, day, cfg: FeedConf
     return per_indexer.crossJoin(F.broadcast(n_docs)).select(
         "indexer", "query_count", "num_200",
         ratio("num_200").alias("success_rate"), ratio("latw").alias("latency_ms"), ratio("bbw").alias("blocks_behind"),
-        "total_query_fees", "buckets", "bad_buckets", "worst_bucket_start", "documents",
+        "total_query_fees", "buckets", F.coalesce("bad", F.lit(0)).alias("bad_buckets"), F.col("worst.start").alias("worst_bucket_start"), "documents",
     )
 
 
@@ -264,182 +267,3 @@ def ingest_summary(
         out = out.join(c, "topic", "left")
     cols = ["references", "stored", "verified", "pending", "unproven", "refused", "rejected", "rows", "senders"]
     return out.select("topic", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
-
-
-def _fits_sql(label: str) -> str:
-    text_fields, measures = ELEMENT_SPECS[label]
-    parts = ["json_type(e) = 'OBJECT'"]
-    parts += [f"coalesce(json_type(e, '$.{f}') IN ('VARCHAR', 'NULL'), true)" for f in text_fields]
-    parts += [
-        f"(json_type(e, '$.{f}') IS NULL OR (json_type(e, '$.{f}') IN ('UBIGINT', 'BIGINT')"
-        f" AND coalesce(TRY_CAST(json_extract_string(e, '$.{f}') AS BIGINT) >= 0, false)))"
-        for f in EPOCH_FIELDS
-    ]
-    parts += [f"coalesce(json_type(e, '$.{m}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), true)" for m in measures]
-    return " AND ".join(parts)
-
-
-def _explode_sql(label: str, name: str) -> str:
-    text_fields, measures = ELEMENT_SPECS[label]
-    cols = [f"json_extract_string(e, '$.{f}') AS {f}" for f in text_fields]
-    cols += [f"TRY_CAST(json_extract_string(e, '$.{f}') AS BIGINT) AS {f}" for f in EPOCH_FIELDS]
-    cols += [f"TRY_CAST(json_extract_string(e, '$.{m}') AS DOUBLE) AS {m}" for m in measures]
-    return f"""
-{name} AS (
-  SELECT block_number, cid, source_log_index, {SLOT_BASE} + source_log_index * {SLOT_STRIDE} + position AS document_log_index,
-         CAST(element AS BIGINT) AS element, {', '.join(cols)}
-  FROM (SELECT *, UNNEST(json_extract(content, '$[*]')) AS e, UNNEST(range(CAST(elements AS BIGINT))) AS element
-        FROM accepted_documents WHERE topic = '{label}')
-)"""
-
-
-STORED_KEYS_SQL = """
-stored_keys AS (
-  SELECT 'indexer' AS topic, block_number, cid FROM attempt_docs
-  UNION ALL
-  SELECT 'query', block_number, cid FROM result_docs
-)"""
-
-EARLIEST_OK_FETCH_SQL = """
-earliest_ok_fetch AS (
-  SELECT cid, timezone('UTC', fetched_at) AS fetched_at, content, content_sha256
-  FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY fetched_at, content, content_sha256) AS rn
-        FROM fetched_docs WHERE status = 'ok')
-  WHERE rn = 1
-)"""
-
-RESOLVE_DOCUMENTS_SQL = """
-resolved_refs AS (
-  SELECT r.topic, r.block_number, r.cid, r.source_log_index, r.position, e.fetched_at, e.content, e.content_sha256,
-         CASE WHEN e.content IS NOT NULL THEN 'fetched' ELSE 'pending' END AS state
-  FROM document_refs r LEFT JOIN earliest_ok_fetch e ON e.cid = r.cid
-  WHERE NOT EXISTS (SELECT 1 FROM stored_keys s
-                    WHERE s.topic = r.topic AND s.block_number = r.block_number AND s.cid = r.cid)
-),
-resolve_documents AS (
-  SELECT topic, block_number, cid, source_log_index, fetched_at, content, content_sha256, state FROM resolved_refs
-)"""
-
-VERIFY_DOCUMENTS_SQL = """
-verified_refs AS (
-  SELECT *, coalesce(lower(sha256(content)) = lower(content_sha256), false) AS verified,
-         CASE WHEN TRY(json_type(content)) = 'ARRAY' THEN TRY(json_array_length(content)) END AS elements
-  FROM resolved_refs WHERE state = 'fetched'
-),
-verify_documents AS (
-  SELECT topic, block_number, cid, source_log_index, fetched_at, verified, elements FROM verified_refs
-)"""
-
-REFUSED_DOCUMENTS_SQL = f"""
-refusals AS (
-  SELECT *, CASE WHEN elements IS NULL THEN 'not_array'
-                 WHEN elements > CASE topic WHEN 'indexer' THEN 16384 ELSE 8192 END THEN 'too_many_rows'
-                 WHEN topic = 'indexer'
-                  AND NOT coalesce(list_bool_and(list_transform(json_extract(content, '$[*]'),
-                                                 lambda e: {_fits_sql('indexer')})), true) THEN 'bad_field'
-                 WHEN topic = 'query'
-                  AND NOT coalesce(list_bool_and(list_transform(json_extract(content, '$[*]'),
-                                                 lambda e: {_fits_sql('query')})), true) THEN 'bad_field'
-            END AS reason
-  FROM verified_refs WHERE verified
-),
-refused_documents AS (
-  SELECT topic, block_number, cid, reason, elements FROM refusals WHERE reason IS NOT NULL
-),
-accepted_documents AS (
-  SELECT * FROM refusals WHERE reason IS NULL
-)"""
-
-EXPLODE_DOCUMENTS_SQL = _explode_sql("indexer", "explode_attempt_documents") + "," + _explode_sql(
-    "query", "explode_result_documents"
-)
-
-INGEST_FEED_SQL = """
-ingest_feed AS (
-  SELECT r.topic, r.block_number, r.cid,
-         CASE WHEN f.reason IS NOT NULL THEN 'refused' WHEN v.verified THEN 'stored'
-              WHEN r.state = 'fetched' THEN 'unverified' ELSE 'pending' END AS status,
-         CAST(CASE WHEN f.reason IS NULL AND v.verified THEN v.elements ELSE 0 END AS BIGINT) AS rows
-  FROM resolved_refs r
-  LEFT JOIN verified_refs v USING (topic, block_number, cid)
-  LEFT JOIN refusals f USING (topic, block_number, cid)
-)"""
-
-INGEST_SUMMARY_SQL = """
-summary_refs AS (
-  SELECT r.topic, count(*) AS refs,
-         count(*) FILTER (WHERE d.cid IS NOT NULL) AS stored,
-         count(*) FILTER (WHERE d.ok) AS verified,
-         count(DISTINCT r.tx_from) AS senders
-  FROM document_refs r
-  LEFT JOIN (SELECT 'indexer' AS topic, block_number, cid, bool_or(verified = 'true') AS ok FROM attempt_docs GROUP BY ALL
-             UNION ALL
-             SELECT 'query', block_number, cid, bool_or(verified = 'true') FROM result_docs GROUP BY ALL) d
-    ON d.topic = r.topic AND d.block_number = r.block_number AND d.cid = r.cid
-  GROUP BY r.topic
-),
-summary_rows AS (
-  SELECT 'indexer' AS topic, count(*) AS n FROM attempt_rows r
-  WHERE EXISTS (SELECT 1 FROM attempt_docs d WHERE d.block_number = r.block_number AND d.log_index = r.document_log_index)
-  UNION ALL
-  SELECT 'query', count(*) FROM result_rows r
-  WHERE EXISTS (SELECT 1 FROM result_docs d WHERE d.block_number = r.block_number AND d.log_index = r.document_log_index)
-),
-ingest_summary AS (
-  SELECT t.topic,
-         CAST(coalesce(s.refs, 0) AS BIGINT) AS "references",
-         CAST(coalesce(s.stored, 0) AS BIGINT) AS stored,
-         CAST(coalesce(s.verified, 0) AS BIGINT) AS verified,
-         (SELECT count(*) FROM resolved_refs x WHERE x.topic = t.topic AND x.state = 'pending') AS pending,
-         (SELECT count(*) FROM verified_refs x WHERE x.topic = t.topic AND NOT x.verified) AS unproven,
-         (SELECT count(*) FROM refused_documents x WHERE x.topic = t.topic) AS refused,
-         (SELECT count(*) FROM rejected_documents x WHERE x.topic = t.topic) AS rejected,
-         CAST(coalesce((SELECT n FROM summary_rows x WHERE x.topic = t.topic), 0) AS BIGINT) AS rows,
-         CAST(coalesce(s.senders, 0) AS BIGINT) AS senders
-  FROM (SELECT unnest(['indexer', 'query']) AS topic) t LEFT JOIN summary_refs s USING (topic)
-)"""
-
-DAILY_FROM_DOCUMENTS_SQL = """
-raw_day AS (
-  SELECT CAST(max(day) - DATE '1970-01-01' AS BIGINT) * 86400 AS lo FROM postings WHERE topic = 'indexer'
-),
-raw_docs AS (
-  SELECT cid, TRY(json_extract(content, '$[*]')) AS arr
-  FROM earliest_ok_fetch
-  WHERE cid IN (SELECT cid FROM document_refs WHERE topic = 'indexer') AND TRY(json_type(content)) = 'ARRAY'
-),
-raw_used AS (
-  SELECT * FROM raw_docs, raw_day
-  WHERE len(arr) > 0
-    AND TRY_CAST(json_extract_string(arr[1], '$.start_epoch') AS BIGINT) >= lo
-    AND TRY_CAST(json_extract_string(arr[1], '$.start_epoch') AS BIGINT) < lo + 86400
-),
-raw_elements AS (
-  SELECT lower(json_extract_string(e, '$.indexer_wallet')) AS indexer,
-         TRY_CAST(json_extract_string(e, '$.start_epoch') AS BIGINT) AS start_epoch,
-         TRY_CAST(json_extract_string(e, '$.query_count') AS DOUBLE) AS qc,
-         coalesce(TRY_CAST(json_extract_string(e, '$.num_indexer_200_responses') AS DOUBLE),
-                  TRY_CAST(json_extract_string(e, '$.proportion_indexer_200_responses') AS DOUBLE)
-                  * TRY_CAST(json_extract_string(e, '$.query_count') AS DOUBLE)) AS n200,
-         TRY_CAST(json_extract_string(e, '$.avg_indexer_latency_ms') AS DOUBLE) AS lat,
-         TRY_CAST(json_extract_string(e, '$.avg_indexer_blocks_behind') AS DOUBLE) AS bb,
-         TRY_CAST(json_extract_string(e, '$.total_query_fees') AS DOUBLE) AS fees, lo
-  FROM (SELECT unnest(arr) AS e, lo FROM raw_used)
-),
-raw_buckets AS (
-  SELECT indexer, start_epoch, sum(qc) AS q, sum(n200) AS n, sum(lat * qc) AS latw, sum(bb * qc) AS bbw,
-         sum(fees) AS fees
-  FROM raw_elements WHERE start_epoch >= lo AND start_epoch < lo + 86400
-  GROUP BY ALL
-),
-daily_from_documents AS (
-  SELECT indexer, sum(q) AS query_count, sum(n) AS num_200,
-         CASE WHEN sum(q) <> 0 THEN sum(n) / sum(q) END AS success_rate,
-         CASE WHEN sum(q) <> 0 THEN sum(latw) / sum(q) END AS latency_ms,
-         CASE WHEN sum(q) <> 0 THEN sum(bbw) / sum(q) END AS blocks_behind,
-         sum(fees) AS total_query_fees, count(*) AS buckets,
-         count(*) FILTER (WHERE q >= 50 AND n < 0.9 * q) AS bad_buckets,
-         arg_min(start_epoch, (n IS NULL, n / q, start_epoch)) FILTER (WHERE q >= 50) AS worst_bucket_start,
-         (SELECT count(*) FROM raw_used) AS documents
-  FROM raw_buckets GROUP BY indexer
-)"""

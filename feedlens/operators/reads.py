@@ -62,45 +62,6 @@ def day_bounds(attempt_rows: DataFrame, result_rows: DataFrame, first_day, last_
     )
 
 
-ROWS_FOR_DAYS_SQL = """
-rows_for_days AS (
-  SELECT block_number, block_hash, block_timestamp, tx_hash, log_index, address, _seq, cid, document_log_index,
-         source_log_index, element, indexer_wallet, indexer_url, subgraph_deployment_ipfs_hash, chain, gateway_id,
-         start_epoch, end_epoch,
-         CAST(nullif(query_count, '') AS DOUBLE) AS query_count,
-         CAST(nullif(num_indexer_200_responses, '') AS DOUBLE) AS num_indexer_200_responses,
-         CAST(nullif(proportion_indexer_200_responses, '') AS DOUBLE) AS proportion_indexer_200_responses,
-         CAST(nullif(avg_indexer_latency_ms, '') AS DOUBLE) AS avg_indexer_latency_ms,
-         CAST(nullif(max_indexer_latency_ms, '') AS DOUBLE) AS max_indexer_latency_ms,
-         CAST(nullif(stdev_indexer_latency_ms, '') AS DOUBLE) AS stdev_indexer_latency_ms,
-         CAST(nullif(avg_indexer_blocks_behind, '') AS DOUBLE) AS avg_indexer_blocks_behind,
-         CAST(nullif(max_indexer_blocks_behind, '') AS DOUBLE) AS max_indexer_blocks_behind,
-         CAST(nullif(avg_query_fee, '') AS DOUBLE) AS avg_query_fee,
-         CAST(nullif(max_query_fee, '') AS DOUBLE) AS max_query_fee,
-         CAST(nullif(total_query_fees, '') AS DOUBLE) AS total_query_fees,
-         DATE '1970-01-01' + CAST(floor(start_epoch / 86400) AS INTEGER) AS day
-  FROM attempt_rows
-  WHERE start_epoch BETWEEN 1000080000 AND 9999935999
-    AND DATE '1970-01-01' + CAST(floor(start_epoch / 86400) AS INTEGER)
-        BETWEEN (SELECT d - 6 FROM figures_day) AND (SELECT d FROM figures_day)
-)"""
-
-DAY_BOUNDS_SQL = """
-bounds_epochs AS (
-  SELECT start_epoch, 'a' AS t FROM attempt_rows WHERE start_epoch BETWEEN 1000080000 AND 9999935999
-  UNION ALL
-  SELECT start_epoch, 'r' FROM result_rows WHERE start_epoch BETWEEN 1000080000 AND 9999935999
-),
-day_bounds AS (
-  SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, d * 86400 AS first_start_epoch,
-         d * 86400 + 86399 AS last_start_epoch,
-         (SELECT count(*) FROM bounds_epochs b WHERE b.t = 'a' AND b.start_epoch // 86400 = d) AS attempt_row_count,
-         (SELECT count(*) FROM bounds_epochs b WHERE b.t = 'r' AND b.start_epoch // 86400 = d) AS result_row_count
-  FROM (SELECT unnest(range((SELECT min(start_epoch) // 86400 FROM bounds_epochs),
-                            (SELECT max(start_epoch) // 86400 FROM bounds_epochs) + 1)) AS d)
-)"""
-
-
 def view_catalog(spark: SparkSession, relations: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
     """Register each relation as a temporary view for ad-hoc SQL and list them with their columns,
     description and row count. ``relations`` maps a view name to (frame, kind, description)."""
