@@ -47,16 +47,16 @@ class JoinSettings:
     percent: int = 85
     # Sets smaller than this are compared by their first n-grams, not by fragments.
     small: int = 50
-    hubs: int = 32
+    hubs: int = 96
     members_per_block: int = 256
     # Fragments that one task compares, from one large cluster or many small ones.
     rows_per_task: int = 4096
     # N-grams that occur in this many of about so many sampled texts count as common. They are left out of
     # the signatures, which makes fewer candidates but never loses one.
-    sample: int = 20_000
+    sample: int = 5_000
     common: int = 3
-    # Members whose keys are broadcast at most, to pick their texts; more are joined by a shuffle.
-    broadcast_members: int = 2_000_000
+    # Keys that are broadcast at most, to pick their texts; more are joined by a shuffle.
+    broadcast_keys: int = 2_000_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -140,19 +140,35 @@ def common_ngrams(rows: DataFrame, settings: JoinSettings) -> np.ndarray:
     return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
 
 
-def _describe(settings: JoinSettings, common: np.ndarray):
+def _describe(settings: JoinSettings):
     def describe(batches):
-        signatures = Signatures(settings, common)
         for keys, texts in slices(batches):
             sets = [ngram_set(t, settings.words) for t in texts]
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([signatures.of(s).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["key", "size", "digest", "signatures"])
+                pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary())], ["key", "size", "digest"])
 
     return describe
 
 
+def _sign(settings: JoinSettings, common: np.ndarray):
+    def sign(batches):
+        signatures = Signatures(settings, common)
+        for keys, texts in slices(batches):
+            found = [signatures.of(ngram_set(t, settings.words)) for t in texts]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(np.array([k or 0 for k in keys], np.int64), [len(f) for f in found])),
+                pa.array(np.concatenate(found).view(np.int64))], ["key", "signature"])
+
+    return sign
+
+
+def _of_keys(rows: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows with one of the (distinct) keys. Texts are shuffled only if the keys are too many to broadcast."""
+    small = keys.count() <= settings.broadcast_keys
+    return rows.join(F.broadcast(keys) if small else keys, "key", "left_semi")
+
+
 FRAGMENT_BITS = 2
 
 
@@ -223,12 +239,11 @@ def compare(members: DataFrame, hubs: DataFrame, fragments: DataFrame, settings:
 def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    sets = materialize(rows.mapInArrow(_describe(settings), "key long, size long, digest binary"), "sets")
+    # One text stands for all with an equal set; finding it combines before the shuffle.
+    unequal = sets.filter("size > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("key")).select("key").distinct()
     common = common_ngrams(rows, settings)
-    described = materialize(rows.mapInArrow(_describe(settings, common), "key long, size long, digest binary, signatures array<long>"), "sets")
-    sets = described.select("key", "size", "digest")
-    # Equal sets collapse before the shuffle.
-    unequal = described.filter("size > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("key"), F.first("signatures").alias("signatures"))
-    signed = unequal.select("key", F.explode("signatures").alias("signature"))
+    signed = _of_keys(rows, unequal, settings).mapInArrow(_sign(settings, common), "key long, signature long")
     chained = signed.selectExpr("key", "min(key) over (partition by signature) as other").filter("key != other")
     candidates = materialize(chained.groupBy(F.col("key").alias("a"), F.col("other").alias("b")).agg(F.count(F.lit(1)).alias("n")), "candidates")
     clusters = connected_components(candidates.select("a", "b"))
@@ -239,9 +254,8 @@ def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: st
         clusters.join(spread, "component").join(strength, "node", "left").join(sizes, F.col("node") == F.col("key"))
         .select(F.col("component").alias("cluster"), "key", "size", "m", F.coalesce("n", F.lit(0)).alias("n"),
                 F.ceil(F.col("m") / settings.members_per_block).alias("blocks")), "members")
-    keys = members.select("key")
-    keys = F.broadcast(keys) if members.count() <= settings.broadcast_members else keys
-    fragments = materialize(rows.join(keys, "key").mapInArrow(_fragments(settings), "key long, fragment int, grams binary").dropDuplicates(["key", "fragment"]), "fragments")
+    fragments = _of_keys(rows, members.select("key"), settings).mapInArrow(_fragments(settings), "key long, fragment int, grams binary")
+    fragments = materialize(fragments.dropDuplicates(["key", "fragment"]), "fragments")
 
     ranked = members.selectExpr("*", f"row_number() over (partition by cluster order by n desc, key) - 1 as rank").filter(F.col("rank") < settings.hubs)
     links = materialize(compare(members, ranked, fragments, settings), "links")
