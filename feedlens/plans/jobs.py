@@ -232,6 +232,12 @@ def refused_documents(spark: SparkSession, root: str) -> DataFrame:
     return refused
 
 
+def refusal_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many documents were refused, per topic and reason."""
+    f, _, verified = _ingest_parts(spark, root)
+    return documents.refusal_counts(documents.refused_documents(verified, f.cfg))
+
+
 def explode_attempt_documents(spark: SparkSession, root: str) -> DataFrame:
     f, _, verified = _ingest_parts(spark, root)
     return documents.explode_documents(documents.accepted_documents(verified, f.cfg), "indexer")

@@ -12,6 +12,7 @@ processing-time trigger with the same batch function.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,17 @@ def stream_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# A day range's edge and a day near the end of the feed.
+SAMPLE_DAYS = (dt.date(2026, 4, 10), dt.date(2026, 4, 11), dt.date(2026, 5, 29))
+
+
+def indexer_daily_for_days(spark: SparkSession, root: str, days=SAMPLE_DAYS) -> DataFrame:
+    """The daily figures of the given UTC days, from the rows that start on them alone."""
+    wanted = sorted(set(days))
+    tables = FeedTables.load(spark, root)
+    return daily.recompute_days(tables, wanted) if wanted else Feed(tables).indexer_daily.limit(0)
+
+
 def merge_touched_days(spark: SparkSession, root: str) -> DataFrame:
     """Builds the daily table from the stored feed, ingests the landed calls and fetches, then
     recomputes and replaces exactly the days the new typed rows touch."""

@@ -53,6 +53,14 @@ def test_stream_daily_equals_batch_after_restart(spark, small_root, scratch):
     assert want and diff_rows(got, want) == ""
 
 
+def test_chosen_days_equal_the_full_history(spark, small_root):
+    whole = FeedPlan(FeedTables.load(spark, small_root)).indexer_daily
+    days = [r[0] for r in whole.select("day").distinct().orderBy("day").limit(3).collect()]
+    want = spark_rows(whole.filter(whole["day"].isin(days)))
+    assert want and diff_rows(spark_rows(jobs.indexer_daily_for_days(spark, small_root, [*reversed(days), days[0]])), want) == ""
+    assert jobs.indexer_daily_for_days(spark, small_root, []).count() == 0
+
+
 def test_merge_touched_days_equals_full_recompute(spark, data_dir, scratch):
     tables = FeedTables.load(spark, os.path.join(data_dir, "sf0.01"))
     daily_root, store_root = f"{scratch}/daily", f"{scratch}/store"
