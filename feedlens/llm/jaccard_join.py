@@ -22,7 +22,9 @@ any of them may count; rows without a key keep a NULL component.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.shared_files import slices
-from feedlens.llm.tables import UPPER, corpus_table
+from feedlens.llm.tables import BLANKS, UPPER, corpus_table
 from feedlens.sources.sinks import materialize
 
 _LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
@@ -64,16 +66,62 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _ODD[1]
 
 
+_BASE = 0xD6E8FEB86659FD93
+# 1 for each byte that belongs to a word.
+_IN_WORD = bytes(chr(b) not in BLANKS for b in range(256))
+# Words are hashed together as long as they span no more bytes than this.
+SPAN = 1 << 16
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2^bits powers of the base and of its inverse modulo 2^64."""
+    both = []
+    for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
+        powers = np.full(1 << bits, factor, np.uint64)
+        powers[0] = 1
+        both.append(np.cumprod(powers, dtype=np.uint64))
+    return tuple(both)
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A polynomial hash of every word, from running sums over the bytes; A-Z count as a-z."""
+    raw = np.frombuffer(data.translate(_LOWER), np.uint8)
+    inside = np.frombuffer(b"\0" + data.translate(_IN_WORD) + b"\0", bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    hashed, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        upto = max(at + 1, int(np.searchsorted(ends, first + SPAN, "right")))
+        part = raw[first:ends[upto - 1]]
+        powers, inverse = _powers(max(16, len(part).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers[:len(part)], out=sums[1:])
+        start = starts[at:upto] - first
+        hashed[at:upto] = _mix((sums[ends[at:upto] - first] - sums[start]) * inverse[start])
+        at = upto
+    return hashed
+
+
 def ngram_set(text: str | None, size: int) -> np.ndarray:
     """The sorted, distinct hashes of a text's n-grams (A-Z lower-cased, words parted by ASCII blanks)."""
-    words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashed = word_hashes((text or "").encode("utf-8", "replace"))
+    if not len(hashed):
+        return hashed
     grams = np.zeros(max(1, len(hashed) - size + 1), np.uint64)
     for i in range(min(size, len(hashed))):
         grams = _mix(grams + hashed[i:i + len(grams)])
-    return np.unique(grams)
+    grams.sort()
+    first = np.ones(len(grams), bool)
+    np.not_equal(grams[1:], grams[:-1], out=first[1:])
+    return grams[first]
+
+
+@cache
+def _cuts(fragments: int) -> np.ndarray:
+    """Where each of so many equal fragments of the global order starts, and the end."""
+    return np.array([-(-(i << 64) // fragments) for i in range(fragments)] + [(1 << 64) - 1], np.uint64)
 
 
 class Signatures:
@@ -91,7 +139,7 @@ class Signatures:
         t = self.settings.percent
         while self.first[-1] <= size:
             self.first.append(self.first[-1] * 100 // t + 1)
-        number = int(np.searchsorted(self.first, size, side="right")) - 1
+        number = bisect_right(self.first, size) - 1
         while number >= 0 and (self.first[number + 1] - 1) * 100 >= size * t:
             yield number, self.first[number + 1] - 1
             number -= 1
@@ -101,6 +149,8 @@ class Signatures:
         if len(self.common) and len(grams):
             at = np.minimum(np.searchsorted(self.common, grams), len(self.common) - 1)
             rest = grams[self.common[at] != grams]
+        sums = np.zeros(len(rest) + 1, np.uint64)
+        np.cumsum(_mix(rest), out=sums[1:])
         for number, largest in self._classes(len(grams)) if len(grams) else ():
             errors = largest * (100 - t) // t  # most n-grams that are in one set only
             if errors == 0:
@@ -109,19 +159,17 @@ class Signatures:
             if len(rest) <= errors:  # the sets may share common n-grams only
                 found.append(_mix(~grams[:errors + 1] ^ mark))
             # At most ``errors`` n-grams come before the first shared one.
-            prefix = _mix(rest[:errors + 1] ^ mark)
+            prefix = rest[:errors + 1]
             if largest < self.settings.small:
-                found.append(prefix)
+                found.append(_mix(prefix ^ mark))
                 continue
             fragments = errors + 2 + errors // 5
-            place = ((rest >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-            cuts = np.searchsorted(place, np.arange(fragments + 1, dtype=np.uint64))
-            full = np.diff(cuts) >= 2  # a single n-gram says little
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(rest))])
-            values = _mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mark + np.arange(fragments, dtype=np.uint64))
-            found.append(values[full])
-            if int(full.sum()) <= errors:  # equal fragments may all be nearly empty
-                found.append(_mix(prefix))
+            cuts = np.searchsorted(rest, _cuts(fragments))
+            cuts[-1] = len(rest)
+            full = np.flatnonzero(cuts[1:] - cuts[:-1] >= 2)  # a single n-gram says little
+            found.append(_mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mark + full.astype(np.uint64)))
+            if len(full) <= errors:  # equal fragments may all be nearly empty
+                found.append(_mix(_mix(prefix ^ mark)))
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
