@@ -49,15 +49,15 @@ class JoinSettings:
     percent: int = 85
     # Sets smaller than this are compared by their first n-grams, not by fragments.
     small: int = 50
-    hubs: int = 96
-    members_per_block: int = 256
+    hubs: int = 192
+    members_per_block: int = 1024
     # Fragments that one task compares, from one large cluster or many small ones.
     rows_per_task: int = 4096
     # N-grams that occur in this many of about so many sampled texts count as common. They are left out of
     # the signatures, which makes fewer candidates but never loses one.
     sample: int = 5_000
     common: int = 3
-    # Keys that are broadcast at most, to pick their texts; more are joined by a shuffle.
+    # Rows of keys that are broadcast at most, to find their texts or fragments; more are joined by a shuffle.
     broadcast_keys: int = 2_000_000
 
 
@@ -218,6 +218,8 @@ def _of_keys(rows: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFr
 
 
 FRAGMENT_BITS = 2
+# Shared n-grams of members and hubs that are held at a time.
+MATCHES = 1 << 21
 
 
 def _fragments(settings: JoinSettings):
@@ -234,31 +236,35 @@ def _fragments(settings: JoinSettings):
     return cut
 
 
-def _count_overlaps(hubs: int):
-    """Partial overlaps of members with the hubs they meet in one fragment: one array for each member."""
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("meeting", kind="stable")
-        meeting, place = rows["meeting"].to_numpy(), rows["place"].to_numpy()
-        grams = [np.frombuffer(b, np.uint64) for b in rows["grams"]]
-        cuts = [*np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1)).tolist(), len(rows)]
-        out = np.zeros((len(rows), hubs), np.int32)
-        for start, end in zip(cuts, cuts[1:]):
-            sizes = [len(g) for g in grams[start:end]]
-            everything = np.concatenate(grams[start:end])
-            owner = np.repeat(np.arange(start, end), sizes)
-            is_hub = place[owner] >= 0
-            order = np.argsort(everything[is_hub], kind="stable")
-            theirs, hub = everything[is_hub][order], place[owner[is_hub]][order]
-            own, member = everything[~is_hub], owner[~is_hub]
-            low = np.searchsorted(theirs, own, "left")
-            n = np.searchsorted(theirs, own, "right") - low
-            own_at = np.repeat(np.arange(len(own)), n)
-            at = np.arange(len(own_at)) - np.repeat(np.cumsum(n) - n, n) + low[own_at]
-            out[start:end] = np.bincount((member[own_at] - start) * hubs + hub[at], minlength=(end - start) * hubs).reshape(-1, hubs)
-        kept = place < 0
-        return pd.DataFrame({"key": rows["key"].to_numpy()[kept], "hub_block": rows["hub_block"].to_numpy()[kept], "overlaps": list(out[kept])})
-
-    return count
+def _count_overlaps(rows: pd.DataFrame) -> pd.DataFrame:
+    """Partial overlaps of members with the hubs they meet in one fragment: one array for each member, with a
+    number for each hub."""
+    rows = rows.sort_values("meeting", kind="stable")
+    meeting, place = rows["meeting"].to_numpy(), rows["place"].to_numpy()
+    grams = [np.frombuffer(b, np.uint64) for b in rows["grams"]]
+    cuts = [*np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1)).tolist(), len(rows)]
+    overlaps = []
+    for start, end in zip(cuts, cuts[1:]):
+        sizes = [len(g) for g in grams[start:end]]
+        everything = np.concatenate(grams[start:end])
+        owner = np.repeat(np.arange(start, end), sizes)
+        is_hub = place[owner] >= 0
+        hubs = int(place[start:end].max()) + 1
+        order = np.argsort(everything[is_hub], kind="stable")
+        theirs, hub = everything[is_hub][order], place[owner[is_hub]][order]
+        own, member = everything[~is_hub], owner[~is_hub]
+        low = np.searchsorted(theirs, own, "left")
+        n = np.searchsorted(theirs, own, "right") - low
+        found = np.zeros((end - start) * hubs, np.int64)
+        before = np.cumsum(n) - n
+        steps = [*np.searchsorted(before, np.arange(0, int(n.sum()), MATCHES)).tolist(), len(own)]
+        for i, k in zip(steps, steps[1:]):
+            own_at = np.repeat(np.arange(i, k), n[i:k])
+            at = np.arange(len(own_at)) + np.repeat(low[i:k] - before[i:k] + before[i:i + 1].sum(), n[i:k])
+            found += np.bincount((member[own_at] - start) * hubs + hub[at], minlength=len(found))
+        overlaps += list(found.astype(np.int32).reshape(-1, hubs)[place[start:end] < 0])
+    kept = place < 0
+    return pd.DataFrame({"key": rows["key"].to_numpy()[kept], "hub_block": rows["hub_block"].to_numpy()[kept], "overlaps": overlaps})
 
 
 def compare(members: DataFrame, hubs: DataFrame, fragments: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -273,10 +279,13 @@ def compare(members: DataFrame, hubs: DataFrame, fragments: DataFrame, settings:
     left = members.select("cluster", "key", F.pmod(F.xxhash64("key"), "blocks").alias("member_block")).join(blocks, "cluster")
     right = hubs.join(spread, "cluster").select("cluster", "key", "hub_block", "place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("member_block"))
     columns = ["key", "hub_block", "place", F.xxhash64("cluster", "hub_block", "member_block").alias("meeting")]
-    tasks = -(-left.count() // settings.rows_per_task) or 1
-    rows = left.withColumn("place", F.lit(-1)).select(columns).unionAll(right.select(columns)).join(fragments, "key")
-    partial = rows.groupBy("fragment", F.pmod("meeting", F.lit(tasks)).alias("task")).applyInPandas(_count_overlaps(settings.hubs), "key long, hub_block long, overlaps array<int>")
-    total = partial.groupBy("key", "hub_block").agg(F.array(*[F.sum(F.col("overlaps")[i]) for i in range(settings.hubs)]).alias("overlaps"))
+    meetings = left.withColumn("place", F.lit(-1)).select(columns).unionAll(right.select(columns))
+    size = meetings.count()
+    tasks = -(-size // settings.rows_per_task) or 1
+    rows = fragments.join(F.broadcast(meetings) if size <= settings.broadcast_keys else meetings, "key")
+    partial = rows.groupBy("fragment", F.pmod("meeting", F.lit(tasks)).alias("task")).applyInPandas(_count_overlaps, "key long, hub_block long, overlaps array<int>")
+    parts = partial.groupBy("key", "hub_block").agg(F.collect_list("overlaps").alias("parts"))  # one for each fragment
+    total = parts.select("key", "hub_block", F.reduce(F.slice("parts", 2, 1 << FRAGMENT_BITS), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("overlaps"))
     listed = hubs.groupBy("cluster", "hub_block").agg(F.collect_list(F.struct("place", "key", "size")).alias("hubs"))  # at most settings.hubs
     pairs = total.join(members.select("cluster", "key", "size"), "key").join(listed, ["cluster", "hub_block"])
     shared = lambda hub: F.get("overlaps", hub["place"])
@@ -303,7 +312,11 @@ def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: st
         .select(F.col("component").alias("cluster"), "key", "size", "m", F.coalesce("n", F.lit(0)).alias("n"),
                 F.ceil(F.col("m") / settings.members_per_block).alias("blocks")), "members")
     fragments = _of_keys(rows, members.select("key"), settings).mapInArrow(_fragments(settings), "key long, fragment int, grams binary")
-    fragments = materialize(fragments.dropDuplicates(["key", "fragment"]), "fragments")
+    repeated = members.join(sets.groupBy("key").count().filter("count > 1"), "key", "left_semi").select("key")
+    if not repeated.isEmpty():  # one text stands for a repeated key
+        again = fragments.join(repeated, "key", "left_semi").dropDuplicates(["key", "fragment"])
+        fragments = fragments.join(repeated, "key", "left_anti").unionAll(again)
+    fragments = materialize(fragments, "fragments")
 
     ranked = members.selectExpr("*", f"row_number() over (partition by cluster order by n desc, key) - 1 as rank").filter(F.col("rank") < settings.hubs)
     links = materialize(compare(members, ranked, fragments, settings), "links")

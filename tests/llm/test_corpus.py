@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -134,6 +135,24 @@ def test_links_equal_brute_force(spark, docs, empty):
     assert jaccard_join.link_texts(empty).count() == 0
 
 
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    words = b"a " * 50_000 + b"Foo" + b" x" * 70_000 + b"\t" + b"y" * 200_000 + b"\n foo"  # longer than a span
+    hashed = jaccard_join.word_hashes(words)
+    assert len(hashed) == 120_003 and len(set(hashed.tolist())) == 4 and hashed[50_000] == hashed[-1]
+    assert len(jaccard_join.word_hashes(b"")) == len(jaccard_join.word_hashes(b" \n")) == 0
+
+
+@pytest.mark.parametrize("held", [5, 1 << 21])
+def test_overlaps_are_counted_in_slices(monkeypatch, held):
+    monkeypatch.setattr(jaccard_join, "MATCHES", held)
+    rng = np.random.default_rng(3)
+    sets = {key: np.unique(rng.integers(0, 40, 5 * key).astype(np.uint64)) for key in range(7)}
+    rows = [(key, 0, place, 1, sets[key].tobytes()) for key in sets for place in ([-1, key] if key < 3 else [-1])]
+    out = jaccard_join._count_overlaps(pd.DataFrame(rows, columns=["key", "hub_block", "place", "meeting", "grams"]))
+    assert {r.key: list(r.overlaps) for r in out.itertuples()} == {
+        key: [len(np.intersect1d(own, sets[hub])) for hub in range(3)] for key, own in sets.items()}
+
+
 def test_token_files_round_trip(docs, scratch):
     encoder = TextEncoder(default_tokenizer())
     files = token_files.write_token_files(docs, scratch, default_tokenizer())
