@@ -3,7 +3,8 @@
 The last rule compares two histograms of a text, of its character classes and of its most common
 function words, with references for each language, by Jensen-Shannon distance (base 2, 0 to 1). The
 references are means over all documents of the language. A text is kept if it is close enough to the
-reference of any language. Guards on the length keep short histograms from deciding.
+reference of any language. Guards on the text's length keep short texts from being judged by them; a
+text that is long enough but has no common word at all is at the greatest distance, 1.
 
 Everything is built-in column functions. Texts are measured once, row by row; the measured rows are
 written to the session's shared folder, from where both the references and the verdicts are computed.
@@ -41,9 +42,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
-    # Character classes count from this many characters, common words from this many common words.
+    # Character classes count from this many characters, common words from this many words of any kind.
     min_characters: int = 200
-    min_common_words: int = 20
+    min_compared_words: int = 50
     max_character_distance: float = 0.25
     max_word_distance: float = 0.7
 
@@ -176,11 +177,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), referen
         references = language_references(measured, F.col("row")[lang], common_words)
     usable = [(c, w) for c, w in references.values() if sum(c) > 0 and sum(w) > 0]
     nearest = lambda column, i: F.array_min(F.array(*[jensen_shannon(F.col(column), r[i]) for r in usable])) if usable else F.lit(None).cast("double")
+    compared = F.col("n_words") >= rules.min_compared_words
+    without = F.when(compared & (F.col("common_total") == 0), F.lit(1.0 if usable else None).cast("double"))
     rows = measured.select(
-        "*", nearest("characters", 0).alias("character_distance"), nearest("common", 1).alias("word_distance"),
+        "*", nearest("characters", 0).alias("character_distance"), F.coalesce(nearest("common", 1), without).alias("word_distance"),
         ((F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))).alias("base_failed"))
     far = ((F.col("characters_total") >= rules.min_characters) & (F.col("character_distance") > rules.max_character_distance)) | (
-        (F.col("common_total") >= rules.min_common_words) & (F.col("word_distance") > rules.max_word_distance))
+        compared & (F.col("word_distance") > rules.max_word_distance))
     rows = rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
     return rows.select(*[F.col("row")[c].alias(c) for c in carry], *results)
 

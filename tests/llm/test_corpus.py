@@ -60,6 +60,17 @@ def test_quality_counts_equal_plain_python(docs, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_long_texts_with_few_common_words_are_dropped(spark):
+    rng = random.Random(8)
+    prose = [(i, " ".join(rng.choices([*quality.COMMON_WORDS["en"], "house", "river", "stone"], k=120)), "en") for i in range(40)]
+    names = [f"item{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(90)]
+    menus = [(100, " ".join(names), "en"), (101, " ".join(["with", *names]), "en")]  # made up for the test
+    rows = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(prose + menus, "doc_id long, text string, lang string"),
+                                                       quality.QualityRules(max_character_distance=1.0)).collect()}
+    assert rows[100].word_distance == 1 and not rows[100].base_failed and not rows[101].base_failed
+    assert {i for i, r in rows.items() if not r.kept} == {100, 101}
+
+
 def test_language_of_held_out_texts(docs, empty):
     model = language_id.train(docs.filter("doc_id % 3 != 1"))
     rows = language_id.identify(docs, model).collect()
