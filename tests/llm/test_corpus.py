@@ -227,6 +227,29 @@ def test_back_off_model_scores(docs, empty):
     assert katz.score_texts(empty, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("vocabulary", [0, 25, 1_000_000])
+def test_every_training_word_has_its_own_entry(spark, vocabulary):
+    rng = random.Random(6)
+    names = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(names[min(399, int(rng.paretovariate(0.6)))] for _ in range(rng.randint(0, 60)))) for i in range(150)]
+    texts = {i: ["<s>", *t.split(), "</s>"] for i, t in rows}
+    trained = [t for i, t in texts.items() if i % 5]
+    words, firsts = Counter(w for t in trained for w in t[1:]), Counter(w for t in trained for w in t[:-1])
+    pairs = Counter(p for t in trained for p in zip(t, t[1:]))
+    total, numbers = sum(words.values()), Counter(pairs.values())
+    d = katz.discounts([numbers[r] for r in range(1, katz.DISCOUNTED + 2)])
+    share = lambda u, v: (d[pairs[u, v] - 1] if pairs[u, v] <= katz.DISCOUNTED else 1) * pairs[u, v] / (firsts[u] + 1)
+    p = lambda v: max(words[v], 1) / (total + 1)
+    after = {u: [v for a, v in pairs if a == u] for u in firsts}
+    alpha = {u: (1 - sum(share(u, v) for v in vs)) / (1 - sum(map(p, vs))) for u, vs in after.items()}
+    score = lambda u, v: math.log10(share(u, v) if (u, v) in pairs else alpha.get(u, 1) * p(v))
+    settings = katz.KatzSettings(vocabulary=vocabulary, frequent=4, bigrams_per_group=1000)
+    got = {r.doc_id: r for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0, settings).collect()}
+    for i, t in texts.items():
+        assert got[i].n_known == sum(words[w] > 0 for w in t[1:])
+        assert got[i].score == pytest.approx(sum(map(score, t, t[1:])))
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>é\r\nWARC/1.1\r\n\r\n" + "x" * 100
     pages = spark.createDataFrame([(3, "http://a/\r\nb", page), (1, None, page), (2, "u", None), (4, "u", "small"), (5, "u", "small")], "page_id long, url string, html string")
