@@ -1,8 +1,8 @@
 """Group texts into batches of similar length, so that padding wastes few tokens.
 
 A histogram of all lengths goes to the driver: lengths are rounded up to a grid whose steps grow with the
-length, so it has a few hundred bins at most. Dynamic programming over it finds the bucket bounds with the
-least padding. Inside a bucket, every batch takes as many texts as fit the token budget at that bound.
+length, so it has a few hundred bins at most, each with its longest text. Dynamic programming over it finds
+the bucket bounds with the least padding; every bound is the length of the bucket's longest text. Inside a bucket, every batch takes as many texts as fit the token budget at that bound.
 
 Defined results: NULL and empty texts have length 0 and share the first bucket; a text longer than the
 budget is a batch of its own and stays whole; repeated rows are packed as often as they occur.
@@ -65,15 +65,15 @@ def grid_length(n: Column, steps: int) -> Column:
 
 
 def optimal_bounds(histogram: dict[int, tuple[int, int]], buckets: int) -> list[int]:
-    """The bucket bounds with the least padding. ``histogram`` has, for each grid length, the number of
-    texts and the sum of their true lengths."""
+    """The bucket bounds with the least padding. ``histogram`` has, for the longest text of each bin, the
+    number of texts in the bin and the sum of their lengths."""
     lengths = sorted(histogram)
     if not lengths:
         return []
     texts = np.concatenate([[0], np.cumsum([histogram[n][0] for n in lengths])]).astype(np.float64)
     tokens = np.concatenate([[0], np.cumsum([histogram[n][1] for n in lengths])]).astype(np.float64)
     bound = np.array([0, *lengths], dtype=np.float64)
-    # padding[i, j]: of one bucket that holds the grid lengths after the i-th up to the j-th
+    # padding[i, j]: of one bucket that holds the bins after the i-th up to the j-th
     padding = bound[None, :] * (texts[None, :] - texts[:, None]) - (tokens[None, :] - tokens[:, None])
     padding[np.tril_indices(len(bound))] = np.inf
     best, cuts = padding[0], []
@@ -96,10 +96,10 @@ def pack(docs: DataFrame, ranks_file: str, settings: PackingSettings = PackingSe
     carry = [c for c in (docs.columns if carry is None else carry) if c.lower() not in RESULTS]
     measured = with_token_lengths(docs, ranks_file).select(F.struct(*[F.col("row")[c].alias(c) for c in carry]).alias("row"), "n_tokens")
     rows = materialize(measured.select("*", F.xxhash64("row", "n_tokens").alias("tie"), grid_length(F.col("n_tokens"), settings.grid_steps).alias("grid")), "packing")
-    histogram = {r[0]: (r[1], r[2]) for r in rows.groupBy("grid").agg(F.count(F.lit(1)), F.sum("n_tokens")).collect()}
+    histogram = {r[1]: (r[2], r[3]) for r in rows.groupBy("grid").agg(F.max("n_tokens"), F.count(F.lit(1)), F.sum("n_tokens")).collect()}
     bounds = optimal_bounds(histogram, settings.buckets)
     limits = F.array(*[F.lit(b).cast("long") for b in bounds]) if bounds else F.array(F.lit(0).cast("long"))
-    rows = rows.withColumn("bucket", F.size(F.filter(limits, lambda b: b < F.col("grid"))))
+    rows = rows.withColumn("bucket", F.size(F.filter(limits, lambda b: b < F.col("n_tokens"))))
     rows = rows.withColumn("bucket_length", F.get(limits, F.col("bucket")))
     # Number the rows of a bucket over many parts: each part continues where those before it end.
     parts = max(1, -(-sum(n for n, _ in histogram.values()) // settings.rows_per_part))

@@ -214,6 +214,13 @@ def test_packed_batches_fit_the_budget(docs, empty):
     assert packing.pack(empty, packing.default_ranks()).count() == 0
 
 
+def test_buckets_are_as_long_as_their_longest_text(docs):
+    longest = {}
+    for r in packing.pack(docs, packing.default_ranks(), packing.PackingSettings(buckets=4), carry=["doc_id"]).collect():
+        longest.setdefault((r.bucket, r.bucket_length), []).append(r.n_tokens)
+    assert len(longest) == 4 and all(length == max(n) for (_, length), n in longest.items())
+
+
 def test_back_off_model_scores(docs, empty):
     got = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 5 != 0, katz.KatzSettings(frequent=4)).collect()}
     texts = {r[0]: [*(r[1] or "").split(), "\n"] for r in corpus()}
