@@ -158,8 +158,8 @@ class FrequentFilter:
 
 def frequent(dictionary: DataFrame, hashes_of, settings: PhraseSettings) -> FrequentFilter:
     """A filter for the hashes that occur at least ``min_count`` times. ``hashes_of`` gives those of some chunks
-    with their weights. Tasks send sorted counts for each range of hashes; a range is added up in an array of
-    fixed length, batch by batch."""
+    with their weights. Tasks send sorted counts for each range of hashes, of which the sums are bounded by the
+    range's length."""
     ranges, size = FrequentFilter.RANGE_BITS, settings.filter_bits
 
     def combined(parts):
@@ -190,22 +190,27 @@ def frequent(dictionary: DataFrame, hashes_of, settings: PhraseSettings) -> Freq
                 parts, held = [], 0
         yield from packed(parts)
 
-    def bitmap(number, totals):
-        bits = (totals.reshape(-1, 1 << (32 - size)) >= settings.min_count).any(axis=1)
-        if bits.any():
+    def bitmap(number, parts):
+        slots, counts = combined(parts)
+        at = (slots[counts >= settings.min_count] >> np.uint32(32 - size)) & np.uint32((1 << (size - ranges)) - 1)
+        if len(at):
+            bits = np.zeros(1 << (size - ranges), bool)
+            bits[at] = True
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["range", "bits"])
 
     def add(batches):
-        number, totals = None, None
+        number, parts, held = None, [], 0
         for batch in batches:
             for r, slots, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if r != number:
-                    if number is not None:
-                        yield from bitmap(number, totals)
-                    number, totals = r, np.zeros(1 << (32 - ranges), np.int64)
-                totals[np.frombuffer(slots, np.uint32) & np.uint32((1 << (32 - ranges)) - 1)] += np.frombuffer(counts, np.uint32)
-        if number is not None:
-            yield from bitmap(number, totals)
+                if r != number and parts:
+                    yield from bitmap(number, parts)
+                    parts, held = [], 0
+                number, held = r, held + len(counts)
+                parts.append((np.frombuffer(slots, np.uint32), np.frombuffer(counts, np.uint32)))
+                if held > settings.held_bytes:
+                    parts, held = [combined(parts)], 0
+        if parts:
+            yield from bitmap(number, parts)
 
     counted = dictionary.mapInArrow(count, "range int, slots binary, counts binary")
     found = counted.repartition("range").sortWithinPartitions("range").mapInArrow(add, "range int, bits binary").collect()
