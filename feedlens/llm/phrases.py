@@ -5,10 +5,10 @@ and the chunk also holds the next few words, as far as a phrase that starts befo
 that recur, in one text or in many, give the same chunks wherever they stand. So the corpus becomes a dictionary
 of distinct chunks with their frequencies, and all counting reads each chunk once:
 
-1. Words, and then neighbouring pairs of frequent words, are counted by their hash. Those that are frequent
-   enough set bits in a filter of fixed size. A frequent phrase holds only such words and pairs.
-2. The phrases that pass the filter are counted exactly, weighted by the frequency of their chunk. A phrase in
-   the overlap of two chunks belongs to the one in which it starts before the end.
+1. Words, then neighbouring pairs of frequent words, then longer phrases of frequent pairs are counted by their
+   hash. Those that are frequent enough set bits in a filter of fixed size, so that few others get further.
+2. The phrases that pass are counted exactly, weighted by the frequency of their chunk. A phrase in the overlap
+   of two chunks belongs to the one in which it starts before the end.
 3. Each phrase is cut in two in every place and scored by how often its parts occur: the lowest score counts.
 
 A phrase that always stands inside a longer one is left out.
@@ -19,6 +19,7 @@ without frequent phrases has no rows, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -51,6 +52,8 @@ class PhraseSettings:
     held_bytes: int = 32 << 20
     held_hashes: int = 4 << 20
     held_phrases: int = 300_000
+    # Phrases are added up in so many parts for each language.
+    phrase_ranges: int = 1024
 
 
 class Words:
@@ -126,9 +129,22 @@ class Chunks(Words):
         # Whether the next word is in the same piece.
         self.joined = np.append(self.piece[1:] == self.piece[:-1], False)
 
-    def pairs(self) -> np.ndarray:
-        """The hash of each word with its next one."""
-        return _mix(self.hashes * _ODD[0] + np.append(self.hashes[1:], np.uint64(0)))
+    def phrases(self, max_words: int, words=None, pairs=None):
+        """For each length, where its phrases start, and their hashes. With the filters, only phrases of frequent
+        words and pairs."""
+        at, hashes, goes_on = np.flatnonzero(self.weight > 0), self.hashes, self.joined
+        if words:
+            passed = words(hashes)
+            at, goes_on = at[passed[at]], goes_on & passed & np.append(passed[1:], False)
+        yield 1, at, hashes[at]
+        for length in range(2, max_words + 1):
+            if not len(at):
+                break
+            hashes = _mix(hashes[:-1] * _ODD[0] + self.hashes[length - 1:])
+            if length == 2 and pairs:
+                goes_on[:-1] &= pairs(hashes)
+            at = at[goes_on[at + length - 2]]
+            yield length, at, hashes[at]
 
     @staticmethod
     def of(batches):
@@ -224,49 +240,67 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings) -> DataFrame:
     """``lang``, ``phrase`` (its words joined by blanks) and the count ``f`` of every frequent word and phrase; the
     empty phrase has the number of all words of the language."""
     dictionary = chunk_dictionary(docs, settings)
-    words = frequent(dictionary, lambda c: (c.hashes[c.weight > 0], c.weight[c.weight > 0]), settings)
 
-    def pairs_of(chunks):
-        passed = words(chunks.hashes)
-        at = np.flatnonzero(chunks.joined & passed & np.append(passed[1:], False) & (chunks.weight > 0))
-        return chunks.pairs()[at], chunks.weight[at]
+    def hashed(lengths, *filters):
+        def hashes_of(chunks):
+            found = [(hashes, chunks.weight[at]) for length, at, hashes in chunks.phrases(lengths[-1], *filters) if length in lengths]
+            return [np.concatenate(f) for f in zip(*found)] if found else ([], [])
 
-    pairs = frequent(dictionary, pairs_of, settings)
+        return frequent(dictionary, hashes_of, settings)
 
-    def rows(counts):
+    words = hashed([1])
+    pairs = hashed([2], words)
+    longer = hashed(range(3, settings.max_words + 1), words, pairs)
+
+    def packed(counts):
         for lang, found in counts.items():
-            phrases = Counter()
+            ranges = defaultdict(Counter)
             for phrase, n in found.items():
-                phrases[b" ".join(phrase.split(b" ")) if b"  " not in phrase else b" ".join(p for p in phrase.split(b" ") if p)] += n
+                phrase = b" ".join(filter(None, phrase.split(b" ")))
+                ranges[zlib.crc32(phrase) % settings.phrase_ranges][phrase] += n
             yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(phrases), pa.string()), pa.array(list(phrases), pa.binary()).cast(pa.string()),
-                pa.array(list(phrases.values()), pa.int64())], ["lang", "phrase", "f"])
+                pa.array([lang] * len(ranges), pa.string()), pa.array(list(ranges), pa.int32()),
+                pa.array([b"\n".join(r) for r in ranges.values()], pa.binary()),
+                pa.array([np.array(list(r.values()), np.int64).tobytes() for r in ranges.values()], pa.binary())], ["lang", "range", "phrases", "counts"])
 
     def count(batches):
         counts = defaultdict(Counter)
         for lang, chunks in Chunks.of(batches):
             found, data = counts[lang], chunks.data
             found[b""] += int(chunks.weight.sum())
-            goes_on = chunks.joined & pairs(chunks.pairs())
-            at, hashes = np.flatnonzero((chunks.weight > 0) & words(chunks.hashes)), chunks.hashes
-            for length in range(settings.max_words):
-                if length:  # one word longer
-                    at = at[goes_on[at + length - 1]]
-                    hashes = _mix(hashes[:-1] * _ODD[0] + chunks.hashes[length:])
-                order = at[np.argsort(hashes[at], kind="stable")]
-                if not len(order):
-                    break
-                first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
-                sums, shown = np.add.reduceat(chunks.weight[order], first), order[first]
-                for a, b, n in zip(chunks.starts[shown].tolist(), chunks.ends[shown + length].tolist(), sums.tolist()):
-                    found[data[a:b]] += n
+            for length, at, hashes in chunks.phrases(settings.max_words, words, pairs):
+                shown = longer(hashes) if length > 2 else np.ones(len(at), bool)
+                at, hashes = at[shown], hashes[shown]
+                if len(at):
+                    order = np.argsort(hashes, kind="stable")
+                    first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+                    sums, shown = np.add.reduceat(chunks.weight[at[order]], first), at[order[first]]
+                    for a, b, n in zip(chunks.starts[shown].tolist(), chunks.ends[shown + length - 1].tolist(), sums.tolist()):
+                        found[data[a:b]] += n
             if sum(map(len, counts.values())) > settings.held_phrases:
-                yield from rows(counts)
+                yield from packed(counts)
                 counts = defaultdict(Counter)
-        yield from rows(counts)
+        yield from packed(counts)
+
+    def summed(lang, totals):
+        kept = {phrase: n for phrase, n in totals.items() if n >= settings.min_count}
+        yield pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(kept), pa.string()), pa.array(list(kept), pa.binary()).cast(pa.string()),
+            pa.array(list(kept.values()), pa.int64())], ["lang", "phrase", "f"])
 
-    counted = dictionary.mapInArrow(count, "lang string, phrase string, f long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= settings.min_count)
+    def add(batches):
+        key, totals = (None, None), Counter()
+        for batch in batches:
+            for lang, number, phrases, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if (lang, number) != key:
+                    yield from summed(key[0], totals)
+                    key, totals = (lang, number), Counter()
+                for phrase, n in zip(phrases.split(b"\n"), np.frombuffer(counts, np.int64).tolist()):
+                    totals[phrase] += n
+        yield from summed(key[0], totals)
+
+    counted = dictionary.mapInArrow(count, "lang string, range int, phrases binary, counts binary")
+    return counted.repartition("lang", "range").sortWithinPartitions("lang", "range").mapInArrow(add, "lang string, phrase string, f long")
 
 
 def mine_phrases(docs: DataFrame, settings: PhraseSettings = PhraseSettings()) -> DataFrame:
