@@ -40,6 +40,8 @@ SIGN = np.uint64(1 << 63)
 END = xxhash.xxh64_intdigest(b"\n")
 # Good-Turing discounts apply up to this count.
 DISCOUNTED = 5
+# Tokens that a task holds before it hands them on.
+TOKENS_HELD = 500_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class KatzSettings:
     vocabulary: int = 1_000_000
     # Words whose mutual bigrams are counted in a matrix.
     frequent: int = 512
-    bigrams_per_group: int = 3_000_000
+    bigrams_per_group: int = 1_000_000
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -126,7 +128,7 @@ def _count_words(batches):
         for text, train in zip(texts, trained):
             held[train].append(token_hashes(text))
             size += len(held[train][-1])
-        if size > 4_000_000:
+        if size > TOKENS_HELD:
             yield from flush()
             size = 0
     yield from flush()
@@ -235,7 +237,7 @@ def _deal_bigrams(vocabulary: Vocabulary, pairs: np.ndarray, groups: int):
                 rows["train"], rows["doc"] = train, key or 0
                 held.append(rows)
                 size += len(rows)
-            if size > 2_000_000:
+            if size > TOKENS_HELD:
                 yield flush(held)
                 held, size = [], 0
         if held:
@@ -426,4 +428,5 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score every document, having learned from the six sevenths that are not held out."""
     docs = corpus_table(spark, root, "documents")
     held_out = remainder(F.col("doc_id"), 7) == 2
-    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
