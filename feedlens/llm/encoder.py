@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ class TextEncoder:
     A blank between two characters that are not white space always starts a new piece of a byte-level
     tokenizer. So a text without other blanks is the sequence of its words, each encoded on its own."""
 
-    def __init__(self, tokenizer_file: str, max_remembered: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, max_remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.split_pieces, self.tokenize_piece = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
@@ -60,3 +61,9 @@ class TextEncoder:
                 ids[0] = self._encode(words[0]).tobytes()  # the first word has no blank before it
                 out.append(np.frombuffer(b"".join(ids), dtype=np.uint32))
         return out
+
+
+@cache
+def process_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this Python process, which keeps the words it has learned from one task to the next."""
+    return TextEncoder(tokenizer_file)

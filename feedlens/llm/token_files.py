@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.encoder import TextEncoder, default_tokenizer
+from feedlens.llm.encoder import default_tokenizer, process_encoder
 from feedlens.llm.shared_files import locate, slices
 from feedlens.llm.tables import corpus_table
 from feedlens.session import run_folder
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         system, base = locate(folder)
         system.create_dir(base, recursive=True)
         part = TaskContext.get().partitionId()
-        path, encoder, writer = f"{base}/part-{part:06d}-{uuid.uuid4().hex}.tok", TextEncoder(tokenizer_file), None
+        path, encoder, writer = f"{base}/part-{part:06d}-{uuid.uuid4().hex}.tok", process_encoder(tokenizer_file), None
         end = np.array([end_id], np.uint32)
         with system.open_output_stream(path) as sink:
             writer = TokenWriter(sink)
