@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import analysis, calls, checks, dedup, documents, health, reads, rollups
-from feedlens.plans import ingest
+from feedlens.operators import accounting, analysis, calls, checks, dedup, documents, health, peers, reads, rollups
+from feedlens.plans import ingest, publishing
 from feedlens.plans.feed import Feed
 from feedlens.session import run_folder
 from feedlens.sources import files, schemas, store
@@ -27,8 +27,9 @@ def feed(spark: SparkSession, root: str) -> Feed:
 
 
 def latest_figures_day(f: Feed):
-    """The latest UTC day with kept attempt rows (a one-row aggregate; None for an empty feed)."""
-    return f.indexer_attempts.agg(F.max("day")).first()[0]
+    """The latest UTC day with kept attempt rows (None for an empty feed). Every bucket with trusted rows keeps
+    some, so no bucket has to be ranked."""
+    return f.trusted_attempts.agg(F.max("day")).first()[0]
 
 
 # Calls and postings
@@ -187,7 +188,22 @@ def posting_delays(spark: SparkSession, root: str) -> DataFrame:
     return health.posting_delays(f.postings, f.cfg)
 
 
+def open_postings(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return health.open_postings(f.postings, f.stored, f.tables.fetched_docs)
+
+
+def publish_final_days(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the daily tables of the final days into a new folder and returns the state of every day."""
+    return publishing.publish_final_days(feed(spark, root), run_folder(spark, "published"))
+
+
 # Checks
+def account_for_rows(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return accounting.account_for_rows(f.tables, f.published, f.cfg)
+
+
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
     f = feed(spark, root)
     return checks.check_freshness(health.feed_freshness(f.postings, f.stored, f.cfg), f.indexer_attempts, f.query_results)
@@ -358,6 +374,11 @@ def bad_bucket_streaks(spark: SparkSession, root: str) -> DataFrame:
     return analysis.bad_bucket_streaks(f.indexer_bucket, f.cfg)
 
 
+def bad_bucket_peers(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return peers.bad_bucket_peers(f.allocation_bucket, f.indexer_bucket, f.cfg)
+
+
 def export_daily_json(spark: SparkSession, root: str) -> DataFrame:
     """Exports the last seven days with figures as one JSON object per day; returns the exported rows."""
     f = feed(spark, root)

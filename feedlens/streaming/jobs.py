@@ -129,9 +129,7 @@ def merge_touched_days(spark: SparkSession, root: str) -> DataFrame:
     tables = FeedTables.load(spark, root)
     work = run_folder(spark, "merge-days")
     daily_root, store_root = f"{work}/daily", f"{work}/store"
-    base = Feed(tables).indexer_daily
-    versions.write_version(base, daily.days_of(Feed(tables).indexer_attempts.select(
-        F.col("bucket_start").alias("start_epoch")), DEFAULT), daily_root, versions.attempt_name(0))
+    stored_daily(tables, daily_root)
     ingest.ingest_feed(tables, store_root)
     return merge_new_documents(spark, tables, store_root, daily_root)
 
@@ -156,6 +154,26 @@ def merge_new_documents(spark: SparkSession, tables: FeedTables, store_root: str
     return daily.read_daily(spark, daily_root)
 
 
+def stored_daily(tables: FeedTables, daily_root: str, cfg: FeedConfig = DEFAULT) -> None:
+    """Store ``indexer_daily`` as the first version of a daily table."""
+    f = Feed(tables, cfg)
+    days = f.trusted_attempts.select("day").distinct().collect()
+    versions.write_version(f.indexer_daily, [r.day for r in days], daily_root, versions.attempt_name(0))
+
+
+def apply_publisher_list(spark: SparkSession, root: str, old_list: DataFrame | None = None) -> DataFrame:
+    """Stores the daily table under an earlier allowlist, then brings it to the current one. By default the
+    earlier list held one of today's publishers and everyone who has been removed since."""
+    tables = FeedTables.load(spark, root)
+    if old_list is None:
+        listed = tables.publishers.select("address")
+        removed = Feed(tables).decoded.select(F.col("tx_from").alias("address")).distinct().join(listed, "address", "left_anti")
+        old_list = listed.agg(F.min("address").alias("address")).unionAll(removed)
+    daily_root = f"{run_folder(spark, 'publisher-list')}/daily"
+    stored_daily(tables.replace(publishers=old_list), daily_root)
+    return daily.apply_publisher_list(tables, old_list, daily_root, versions.attempt_name(1))
+
+
 # Continuous ingestion
 def follow_ingest(
     spark: SparkSession, calls_stream: DataFrame, fetch_stream: DataFrame, static: FeedTables,
@@ -245,14 +263,15 @@ def follow_resolution(
             edge_txs=versions.landed(spark, land_root, "edge_txs", schemas.EDGE_TXS),
             fetched_docs=landed_fetches(spark, land_root),
         )
-        out = f"{work}/current/{versions.attempt_name(batch_id)}"
+        name = versions.attempt_name(batch_id)
+        out = f"{work}/current/{name}"
         states = resolution_states(tables, give_up_after, cfg)
         states.write.mode("errorifexists").parquet(f"{out}/states")
         written = spark.read.parquet(f"{out}/states")
         freshness, resolution = health_tables(tables, written, cfg)
         freshness.write.mode("errorifexists").parquet(f"{out}/feed_freshness")
         resolution.write.mode("errorifexists").parquet(f"{out}/day_resolution")
-        store.commit(spark, out)
+        store.commit_run(spark, f"{work}/current", name)
 
     run_available(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint)
     return current_output(spark, work, "states")
@@ -260,10 +279,10 @@ def follow_resolution(
 
 def current_output(spark: SparkSession, work: str, table: str) -> DataFrame:
     """The newest committed version of one of the resolution outputs."""
-    names = [n for n in versions._children(spark, f"{work}/current") if store.exists(spark, f"{work}/current/{n}/{store.MARKER}")]
-    if not names:
+    newest = store.committed_runs(spark, f"{work}/current").agg(F.max(store.RUN)).first()[0]
+    if newest is None:
         return spark.createDataFrame([], "topic string, block_number bigint, cid string, state string, resolved_at timestamp")
-    return spark.read.parquet(f"{work}/current/{names[-1]}/{table}")
+    return spark.read.parquet(f"{work}/current/{newest}/{table}")
 
 
 def stream_resolution(spark: SparkSession, root: str) -> DataFrame:

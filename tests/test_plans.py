@@ -44,8 +44,7 @@ def test_day_range_becomes_a_pushed_start_epoch_range(spark, small_root):
 def test_day_range_prunes_store_partitions(spark, small_root, scratch):
     tables = FeedTables.load(spark, small_root)
     store.write_documents(tables, scratch)
-    run = store.committed_runs(spark, scratch)[0]
-    stored = spark.read.parquet(f"{run}/attempt_rows")
+    stored = store.stored_rows(spark, scratch, "indexer")
     out = reads.rows_for_days(stored, dt.date(2026, 3, 5), dt.date(2026, 3, 6))
     plan = plan_text(out)
     assert "PartitionFilters: [isnotnull(day" in plan
