@@ -2,14 +2,16 @@
 
 A passage may differ from a benchmark item by an error budget that grows with the item's length. The
 item is cut into one piece more than the budget has errors, so at least one piece must occur unchanged.
-One Aho-Corasick pass over a text finds all pieces of all items; around each hit, Myers' bit-parallel
-algorithm computes the edit distance. Texts and items are compared in lower case with every run of
+One Aho-Corasick pass over a text finds all pieces of all items, and Myers' bit-parallel algorithm computes
+the edit distance around each hit. The pieces come from halving the item and its budget again and again, so
+from one of the unchanged pieces on, each larger part keeps within its own share of the budget. Most chance
+hits fail at the first, shortest part. Texts and items are compared in lower case with every run of
 white space as one blank.
 
 Benchmark items go to the tasks in blocks of bounded size, and every block is compared with all texts.
 
-Defined results: NULL and empty texts match nothing; repeated rows match alike; items of fewer than
-``min_piece`` characters are too short to identify a passage and are not searched; equal items all match.
+Defined results: NULL and empty texts and items match nothing; repeated rows match alike; equal items all
+match; items too short for an error are searched as they are.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ from feedlens.llm.tables import corpus_table
 
 @dataclass(frozen=True)
 class MatchSettings:
-    # Errors allowed for each character of an item, as far as pieces of min_piece characters remain.
+    # Errors allowed for each character of an item.
     error_rate: float = 0.1
-    min_piece: int = 16
+    # Shorter items say too little for a text to be dropped because of them.
+    min_telling: int = 16
     # Characters of benchmark text that one pass over the corpus searches for.
     block_chars: int = 4_000_000
 
@@ -63,20 +66,29 @@ def best_match(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return best if best[0] <= budget else None
 
 
+def parts_of(start: int, end: int, budget: int, above: tuple = ()) -> list[tuple]:
+    """The pieces that must be unchanged: each a tuple of ``(start, end, budget)`` from the piece to the whole."""
+    path = ((start, end, budget), *above)
+    if budget == 0:
+        return [path]
+    left = (budget - 1) // 2
+    middle = start + (end - start) * (left + 1) // (budget + 1)
+    return parts_of(start, middle, left, path) + parts_of(middle, end, budget - 1 - left, path)
+
+
 class PassageFinder:
     """Searches texts for a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], settings: MatchSettings):
         self.items, self.automaton = [], ahocorasick.Automaton()
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple[int, tuple]]] = {}
         for item_id, text in items:
             text = normalised(text)
-            if len(text) < settings.min_piece:
+            if not text:
                 continue
-            budget = max(0, min(int(len(text) * settings.error_rate), len(text) // settings.min_piece - 1))
-            cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
-            for start, end in zip(cuts, cuts[1:]):
-                pieces.setdefault(text[start:end], []).append((len(self.items), end))
+            budget = int(len(text) * settings.error_rate)
+            for path in parts_of(0, len(text), budget):
+                pieces.setdefault(text[path[0][0]:path[0][1]], []).append((len(self.items), path))
             self.items.append((item_id, text, budget))
         for piece, places in pieces.items():
             self.automaton.add_word(piece, places)
@@ -91,12 +103,14 @@ class PassageFinder:
         found: dict[int, tuple[int, int, int]] = {}
         tried = set()
         for at, places in self.automaton.iter(text):
-            for number, piece_end in places:
-                first = at + 1 - piece_end  # where the item would start without insertions or deletions
+            for number, path in places:
+                first = at + 1 - path[0][1]  # where the item would start without insertions or deletions
                 if (number, first) in tried or found.get(number, (1,))[0] == 0:
                     continue
-                tried.add((number, first))
                 _, pattern, budget = self.items[number]
+                if not all(best_match(pattern[a:b], text[max(0, first + a - n):max(0, first + b + n)], n) for a, b, n in path[1:-1]):
+                    continue
+                tried.add((number, first))
                 if text.startswith(pattern, max(first, 0)) and first >= 0:
                     found[number] = (0, first, first + len(pattern))
                     continue
@@ -140,9 +154,10 @@ def _search(items: list[tuple[int, str]], settings: MatchSettings):
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """``docs`` without the texts that hold a benchmark passage. Rows without ``doc_id`` are kept unless
-    another row without one holds a passage."""
-    found = find_passages(docs, benchmark, settings).select(F.col("doc_id").alias("_found")).distinct()
+    """``docs`` without the texts that hold a benchmark passage of telling length. Rows without ``doc_id`` are
+    kept unless another row without one holds a passage."""
+    telling = benchmark.filter(F.length("text") >= settings.min_telling)
+    found = find_passages(docs, telling, settings).select(F.col("doc_id").alias("_found")).distinct()
     return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_found"]), "left_anti")
 
 
