@@ -11,7 +11,8 @@ written to the session's shared folder, from where both the references and the v
 
 Defined results: NULL or blank text has no words and fails the length rule; repeated rows are judged
 alike; with no document in a known language there is no reference and the length and repetition rules
-decide alone; an empty table gives an empty result.
+decide alone; a text whose stated language has no reference is not judged by its common words; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -169,15 +170,18 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), referen
     """The columns ``carry`` of ``docs`` (all by default) with the text's counts, ``base_failed``,
     ``character_distance``, ``word_distance`` and ``kept``. Carried columns that have the name of a
     result are replaced. ``references`` holds those of an earlier corpus; else they come from ``docs``."""
-    results = (*COUNTS, "base_failed", "character_distance", "word_distance", "kept")
+    results = (*COUNTS, "base_failed", "kept", "character_distance", "word_distance")
     carry = [c for c in (docs.columns if carry is None else carry) if c.lower() not in results]
     measured = materialize(measure_texts(docs, list(dict.fromkeys([*carry, lang])), text, common_words), "quality")
     measured = shares(measured, "characters", "common")
     if references is None:
         references = language_references(measured, F.col("row")[lang], common_words)
-    usable = [(c, w) for c, w in references.values() if sum(c) > 0 and sum(w) > 0]
+    references = {name: (c, w) for name, (c, w) in references.items() if sum(c) > 0 and sum(w) > 0}
+    usable = list(references.values())
     nearest = lambda column, i: F.array_min(F.array(*[jensen_shannon(F.col(column), r[i]) for r in usable])) if usable else F.lit(None).cast("double")
-    compared = F.col("n_words") >= rules.min_compared_words
+    # Common words say nothing about a text in a language whose common words are not listed.
+    listed = F.col("row")[lang].isNull() | F.col("row")[lang].isin(*references)
+    compared = (F.col("n_words") >= rules.min_compared_words) & listed
     without = F.when(compared & (F.col("common_total") == 0), F.lit(1.0 if usable else None).cast("double"))
     rows = measured.select(
         "*", nearest("characters", 0).alias("character_distance"), F.coalesce(nearest("common", 1), without).alias("word_distance"),
