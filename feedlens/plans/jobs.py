@@ -1,8 +1,8 @@
 """One job per query: ``job(spark, root)`` reads the feed's tables under ``root`` and returns the result.
 
 Jobs use the production defaults of :class:`feedlens.config.FeedConfig`. Where a query takes a day or
-a day range, the job derives it from the data with a one-row aggregate (for example the latest day
-with figures), so the same job runs unchanged on any store. Jobs whose product is a stored table write
+a day range, it is an optional argument; by default the job takes the latest days with figures. Either
+way only the rows of those days are read. Jobs whose product is a stored table write
 it under the session's checkpoint folder and return the scan of what they wrote.
 """
 
@@ -13,13 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import SECONDS_PER_DAY
 from feedlens.operators import accounting, analysis, calls, checks, dedup, documents, health, peers, reads, rollups
+from feedlens.operators.provenance import in_calendar_rows
 from feedlens.plans import ingest, publishing
+from feedlens.plans import stored_days as days
 from feedlens.plans.feed import Feed
 from feedlens.session import run_folder
 from feedlens.sources import files, schemas, store
 from feedlens.sources.sinks import materialize
 from feedlens.sources.tables import FeedTables
+from feedlens.streaming.daily import days_feed
 
 
 def feed(spark: SparkSession, root: str) -> Feed:
@@ -28,8 +32,22 @@ def feed(spark: SparkSession, root: str) -> Feed:
 
 def latest_figures_day(f: Feed):
     """The latest UTC day with kept attempt rows (None for an empty feed). Every bucket with trusted rows keeps
-    some, so no bucket has to be ranked."""
-    return f.trusted_attempts.agg(F.max("day")).first()[0]
+    some, so no bucket has to be ranked; and only the newest days are read, unless none of their rows count."""
+    rows = in_calendar_rows(f.tables.attempt_rows, f.cfg)
+    first, newest = rows.agg(F.min("start_epoch"), F.max("start_epoch")).first()
+    span, found = 7 * SECONDS_PER_DAY, None
+    while newest is not None and found is None:
+        recent = f.tables.replace(attempt_rows=rows.filter(F.col("start_epoch") > newest - span))
+        found = Feed(recent, f.cfg).trusted_attempts.agg(F.max("day")).first()[0]
+        if newest - span < first:
+            break
+        span *= 8
+    return found
+
+
+def feed_of_days(f: Feed, first: dt.date, last: dt.date) -> Feed:
+    """The feed with the attempt rows of the given days alone, on which their figures depend."""
+    return days_feed(f.tables, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)], f.cfg)
 
 
 # Calls and postings
@@ -310,21 +328,26 @@ def write_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Analyses
-def last_week(f: Feed):
-    """The seven UTC days ending on the latest day with figures."""
-    last = latest_figures_day(f)
-    return (last - dt.timedelta(days=6), last) if last else (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+NO_DAY = dt.date(1970, 1, 1)
+
+
+def _days(f: Feed, first: dt.date | None, last: dt.date | None) -> tuple[dt.date, dt.date]:
+    """The asked days; by default the seven that end on the latest day with figures."""
+    last = last or latest_figures_day(f) or NO_DAY
+    return first or last - dt.timedelta(days=6), last
 
 
-def daily_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """The full ranking for the latest day with figures."""
+def daily_leaderboard(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """The full ranking for a day, by default the latest with figures."""
     f = feed(spark, root)
-    return analysis.daily_leaderboard(f.indexer_daily, latest_figures_day(f))
+    day = day or latest_figures_day(f) or NO_DAY
+    return analysis.daily_leaderboard(feed_of_days(f, day, day).indexer_daily, day)
 
 
-def lag_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+def lag_leaderboard(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     f = feed(spark, root)
-    return analysis.lag_leaderboard(f.indexer_seconds_behind, latest_figures_day(f))
+    day = day or latest_figures_day(f) or NO_DAY
+    return analysis.lag_leaderboard(feed_of_days(f, day, day).indexer_seconds_behind, day)
 
 
 def indexer_day_report(spark: SparkSession, root: str) -> DataFrame:
@@ -342,14 +365,17 @@ def served_share(spark: SparkSession, root: str) -> DataFrame:
     return analysis.served_share(f.allocation_daily, f.deployment_daily)
 
 
-def allocation_period_rollup(spark: SparkSession, root: str) -> DataFrame:
+def allocation_period_rollup(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     f = feed(spark, root)
-    return analysis.allocation_period_rollup(f.allocation_daily, *last_week(f))
+    first, last = _days(f, first, last)
+    return analysis.allocation_period_rollup(feed_of_days(f, first, last).allocation_daily, first, last)
 
 
-def indexer_period_rollup(spark: SparkSession, root: str) -> DataFrame:
+def indexer_period_rollup(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     f = feed(spark, root)
-    return analysis.indexer_period_rollup(f.allocation_daily, f.indexer_daily, *last_week(f))
+    first, last = _days(f, first, last)
+    f = feed_of_days(f, first, last)
+    return analysis.indexer_period_rollup(f.allocation_daily, f.indexer_daily, first, last)
 
 
 def rolling_indexer_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -379,18 +405,27 @@ def bad_bucket_peers(spark: SparkSession, root: str) -> DataFrame:
     return peers.bad_bucket_peers(f.allocation_bucket, f.indexer_bucket, f.cfg)
 
 
-def export_daily_json(spark: SparkSession, root: str) -> DataFrame:
-    """Exports the last seven days with figures as one JSON object per day; returns the exported rows."""
+def export_daily_json(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Exports days as one JSON object each, by default the last seven with figures; returns the exported rows."""
     f = feed(spark, root)
-    rows = materialize(files.daily_export_rows(f.indexer_daily, f.indexer_attempts, *last_week(f)), "daily_export_rows")
+    first, last = _days(f, first, last)
+    f = feed_of_days(f, first, last)
+    rows = materialize(files.daily_export_rows(f.indexer_daily, f.indexer_attempts, first, last), "daily_export_rows")
     files.export_daily_json(rows, run_folder(spark, "daily-json"))
     return rows
 
 
 # Reads
-def rows_for_days(spark: SparkSession, root: str) -> DataFrame:
+def stored_days(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the landed feed into a new store and returns the table of days kept beside it."""
+    store_root = run_folder(spark, "feed-store")
+    days.ingest_and_count_days(FeedTables.load(spark, root), store_root)
+    return days.read_stored_days(spark, store_root)
+
+
+def rows_for_days(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     f = feed(spark, root)
-    return reads.rows_for_days(f.tables.attempt_rows, *last_week(f), f.cfg)
+    return reads.rows_for_days(f.tables.attempt_rows, *_days(f, first, last), f.cfg)
 
 
 def stored_day_span(f: Feed):

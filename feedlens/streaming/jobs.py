@@ -6,8 +6,7 @@ windows and exact distinct counts are not available on streaming plans, and the
 the touched days anyway), and checkpoints its progress under the session's checkpoint folder. Each
 batch first lands its input as a committed attempt (:mod:`feedlens.streaming.versions`), so a batch
 replayed after a kill changes nothing, and results are written as new versions, never in place.
-``trigger(availableNow=True)`` backfills everything landed and stops; a long-running deployment uses a
-processing-time trigger with the same batch function.
+By default a stream takes in everything landed and stops; with ``every`` it keeps following the feed.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from feedlens.config import DEFAULT, FeedConfig
 from feedlens.functions.columns import utc_day
 from feedlens.operators import calls, documents, health
-from feedlens.plans import ingest
+from feedlens.plans import ingest, stored_days
 from feedlens.plans.feed import Feed
 from feedlens.session import checkpoint_root, run_folder
 from feedlens.sources import schemas, store
@@ -69,16 +68,18 @@ def landed_fetches(spark: SparkSession, land_root: str) -> DataFrame:
     return versions.landed(spark, land_root, "fetched_docs", FETCHES_LANDED, ["cid_bucket"])
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available, then stop; progress is kept in ``checkpoint``."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(stream: DataFrame, handler, checkpoint: str, every: str | None = None) -> None:
+    """Process everything available, then stop; or, with an interval such as '5 minutes', go on with what
+    arrives until the query is stopped. Progress is kept in ``checkpoint``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     q.awaitTermination()
 
 
 # The daily table
 def follow_daily(
     spark: SparkSession, rows_stream: DataFrame, docs_stream: DataFrame, static: FeedTables,
-    work: str, checkpoint: str, cfg: FeedConfig = DEFAULT,
+    work: str, checkpoint: str, cfg: FeedConfig = DEFAULT, every: str | None = None,
 ) -> DataFrame:
     """Keep ``<work>/daily`` current while attempt rows and documents stream in; returns the table."""
     land_root, daily_root = f"{work}/landed", f"{work}/daily"
@@ -98,7 +99,7 @@ def follow_daily(
             tables = static.replace(attempt_rows=all_rows, attempt_docs=all_docs)
             daily.update_days(tables, touched, daily_root, versions.attempt_name(batch_id), cfg)
 
-    run_available(tagged_union({"attempt_rows": rows_stream, "attempt_docs": docs_stream}), handle, checkpoint)
+    run_stream(tagged_union({"attempt_rows": rows_stream, "attempt_docs": docs_stream}), handle, checkpoint, every)
     return daily.read_daily(spark, daily_root)
 
 
@@ -138,19 +139,12 @@ def merge_new_documents(spark: SparkSession, tables: FeedTables, store_root: str
     """Recompute the days touched by documents that were stored or replaced since the last merge, and
     replace them in the daily table."""
     merged = f"{daily_root}/merged"
-    runs = store.committed_runs(spark, store_root)
-    if store.exists(spark, merged):
-        runs = runs.join(spark.read.schema("run string").parquet(merged), "run", "left_anti")
-    names = [r[0] for r in runs.collect()]  # the runs since the last merge
-    if names:
-        new = spark.createDataFrame([(n,) for n in names], "run string")
-        records = store.read_committed(spark, store_root, store.DOC_TABLES["indexer"], store.RECORDS).join(new, "run", "left_semi")
-        # Rows of replaced versions count too: their days may have lost them.
-        rows = store.all_rows(spark, store_root, "indexer").join(records.select(*store.DOCUMENT), [*store.DOCUMENT], "left_semi")
-        touched = daily.days_of(rows, cfg)
+    runs = stored_days.new_runs(spark, store_root, merged)
+    if runs is not None:
+        touched = stored_days.touched_days(spark, store_root, runs, "indexer", cfg)
         if touched:
             daily.update_days(ingest.with_store(tables, store_root), touched, daily_root, versions.attempt_name(1), cfg)
-        new.coalesce(1).write.mode("append").parquet(merged)
+        runs.coalesce(1).write.mode("append").parquet(merged)
     return daily.read_daily(spark, daily_root)
 
 
@@ -177,7 +171,7 @@ def apply_publisher_list(spark: SparkSession, root: str, old_list: DataFrame | N
 # Continuous ingestion
 def follow_ingest(
     spark: SparkSession, calls_stream: DataFrame, fetch_stream: DataFrame, static: FeedTables,
-    work: str, checkpoint: str, cfg: FeedConfig = DEFAULT,
+    work: str, checkpoint: str, cfg: FeedConfig = DEFAULT, every: str | None = None,
 ) -> DataFrame:
     """Run the ingest job on every micro-batch of calls and fetches; returns each reference's status."""
     land_root, store_root = f"{work}/landed", f"{work}/store"
@@ -194,7 +188,7 @@ def follow_ingest(
         land_fetches(split_batch(batch, "fetched_docs"), land_root, batch_id)
         ingest.ingest_feed(landed(), store_root, cfg)
 
-    run_available(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint)
+    run_stream(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint, every)
     return ingest.current_statuses(landed(), store_root, cfg)
 
 
@@ -211,16 +205,19 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 RESOLUTION_COLUMNS = ["topic", "block_number", "cid", "state", "resolved_at"]
 
 
-def resolution_states(tables: FeedTables, give_up_after: int = 86_400, cfg: FeedConfig = DEFAULT) -> DataFrame:
+def resolution_states(
+    tables: FeedTables, give_up_after: int = 86_400, cfg: FeedConfig = DEFAULT, decided: DataFrame | None = None,
+) -> DataFrame:
     """Every reference as stored, given_up or pending. A reference is stored when its document is
     already stored, or the fetch ingestion would store it from landed no later than the reference's
-    block time plus give_up_after; it is given up once the newest call is past that deadline."""
+    block time plus give_up_after; it is given up once the newest call is past that deadline.
+    ``decided`` holds decisions made before; else all landed content is decided on now."""
     call_rows = calls.contract_calls(tables.edge_txs, cfg)
     refs = calls.document_refs(calls.decode_calls(call_rows, cfg), cfg)
     call_time = call_rows.select("block_number", F.col("log_index").alias("source_log_index"), "block_timestamp")
     newest = call_rows.agg(F.max("block_timestamp").alias("newest_call"))
     already = documents.stored_keys(tables.attempt_docs, tables.result_docs).distinct().withColumn("already", F.lit(True))
-    decided = ingest.decide(tables, cfg).select("topic", "block_number", "cid", "status", "fetched_at")
+    decided = (ingest.decide(tables, cfg) if decided is None else decided).select("topic", "block_number", "cid", "status", "fetched_at")
     joined = (
         refs.join(call_time, ["block_number", "source_log_index"], "left")
         .join(already, documents.REF_KEY, "left")
@@ -249,10 +246,11 @@ def health_tables(tables: FeedTables, states: DataFrame, cfg: FeedConfig = DEFAU
 
 def follow_resolution(
     spark: SparkSession, calls_stream: DataFrame, fetch_stream: DataFrame, static: FeedTables,
-    work: str, checkpoint: str, give_up_after: int = 86_400, cfg: FeedConfig = DEFAULT,
+    work: str, checkpoint: str, give_up_after: int = 86_400, cfg: FeedConfig = DEFAULT, every: str | None = None,
 ) -> DataFrame:
     """Track reference states per micro-batch and keep freshness and day resolution current under
-    ``<work>/current/<version>``; returns the final states."""
+    ``<work>/current/<version>``; returns the final states. Decisions on content are stored, so a batch parses
+    only what is new to it."""
     land_root = f"{work}/landed"
     checkpoint_root(spark)
 
@@ -265,7 +263,8 @@ def follow_resolution(
         )
         name = versions.attempt_name(batch_id)
         out = f"{work}/current/{name}"
-        states = resolution_states(tables, give_up_after, cfg)
+        ingest.record_decisions(tables, f"{work}/decisions", cfg)
+        states = resolution_states(tables, give_up_after, cfg, ingest.past_decisions(spark, f"{work}/decisions"))
         states.write.mode("errorifexists").parquet(f"{out}/states")
         written = spark.read.parquet(f"{out}/states")
         freshness, resolution = health_tables(tables, written, cfg)
@@ -273,7 +272,7 @@ def follow_resolution(
         resolution.write.mode("errorifexists").parquet(f"{out}/day_resolution")
         store.commit_run(spark, f"{work}/current", name)
 
-    run_available(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint)
+    run_stream(tagged_union({"edge_txs": calls_stream, "fetched_docs": fetch_stream}), handle, checkpoint, every)
     return current_output(spark, work, "states")
 
 

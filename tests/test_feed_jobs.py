@@ -2,20 +2,23 @@
 small feeds made up for these tests and on the given tables."""
 
 import datetime as dt
+import os
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import health, peers
-from feedlens.plans import jobs, publishing
+from feedlens.plans import ingest, jobs, publishing, stored_days
 from feedlens.plans.feed import Feed as FeedPlan
-from feedlens.sources import schemas, store
+from feedlens.sources import files, schemas, store
 from feedlens.sources.tables import FeedTables
 from feedlens.streaming import daily, versions
 from feedlens.streaming import jobs as stream_jobs
 from tests.compare import diff_rows, spark_rows
 from tests.feedmaker import PUBLISHER, STRANGER, T0, TOPICS, Feed, attempt, posting
+from tests.test_plans import plan_text
+from tests.test_streaming import arrive, split_into_files
 
 DAY = 86_400
 
@@ -202,3 +205,48 @@ def test_plans_do_not_grow_with_the_number_of_batches(spark, scratch):
     versions.land(rows, scratch, "publishers", 5)  # a replay
     assert versions.landed(spark, scratch, "publishers", schemas.TABLES["publishers"]).count() == 6
     assert sizes[1] == sizes[-1]
+
+
+def test_stored_days_follow_every_ingest(spark, data_dir, scratch):
+    tables = FeedTables.load(spark, os.path.join(data_dir, "sf0.01"))
+    half = tables.replace(fetched_docs=tables.fetched_docs.filter("pmod(hash(cid), 2) = 0"))
+    for landed in (half, tables, tables):
+        stored_days.ingest_and_count_days(landed, scratch)
+    got = stored_days.read_stored_days(spark, scratch)
+    whole = FeedPlan(ingest.with_store(tables, scratch))
+    assert diff_rows(spark_rows(got.drop("latest")), spark_rows(stored_days.count_days(whole))) == ""
+    assert [r.day for r in got.filter("latest").collect()] == [whole.indexer_attempts.agg({"day": "max"}).first()[0]]
+    assert store.committed_runs(spark, f"{scratch}/days/first").count() == 2  # the last run had nothing new
+
+
+def test_document_files_round_trip(spark, scratch):
+    texts = [(300, "Qm-plain", False, "[{},\n {}]\n"), (600, "Qm_é", True, "not JSON, é\n"), (900, "Qm3", True, "[]")]  # made up for the test
+    files.write_document_files(spark.createDataFrame(texts, "bucket_end long, cid string, gzipped boolean, content string"), f"{scratch}/files")
+    got = sorted(tuple(r) for r in files.read_document_files(spark, f"{scratch}/files").collect())
+    assert got == [(*row, n) for row, n in zip(texts, (2, None, 0))]
+
+
+def test_a_day_argument_limits_the_scan(spark, small_root):
+    day = dt.date(2026, 4, 2)
+    board = jobs.daily_leaderboard(spark, small_root, day)
+    pushed = [line for line in plan_text(board).splitlines() if "PushedFilters" in line and "start_epoch" in line]
+    assert pushed and all("start_epoch,1775088000" in line and "start_epoch,1775174399" in line for line in pushed)
+    whole = FeedPlan.load(spark, small_root).indexer_daily.filter(F.col("day") == day)
+    assert diff_rows(spark_rows(board.drop("rank")), spark_rows(whole)) == ""
+
+
+def test_resolution_after_a_restart_equals_one_pass(spark, data_dir, scratch):
+    static = FeedTables.load(spark, os.path.join(data_dir, "sf0.01"))
+    watch = f"{scratch}/watch"
+    txs = split_into_files(static.edge_txs, f"{scratch}/stage/txs", 2, "block_number")
+    fetches = split_into_files(static.fetched_docs, f"{scratch}/stage/fetches", 2, "cid")
+    for part in range(2):
+        arrive(spark, txs[part], f"{watch}/edge_txs")
+        arrive(spark, fetches[1 - part], f"{watch}/fetched_docs")
+        got = stream_jobs.follow_resolution(
+            spark, stream_jobs.stream_table(spark, watch, "edge_txs"), stream_jobs.stream_table(spark, watch, "fetched_docs"),
+            static, f"{scratch}/work", f"{scratch}/checkpoint")
+    want = stream_jobs.resolution_states(static)
+    assert diff_rows(spark_rows(got), spark_rows(want)) == ""
+    for name, table in zip(("feed_freshness", "day_resolution"), stream_jobs.health_tables(static, want)):
+        assert diff_rows(spark_rows(stream_jobs.current_output(spark, f"{scratch}/work", name)), spark_rows(table)) == ""
