@@ -260,3 +260,21 @@ def bad_bucket_streaks(indexer_bucket: DataFrame, cfg: FeedConfig = DEFAULT) ->
         "num_200",
         ratio("num_200", "query_count").alias("success_rate"),
     )
+
+
+def latency_profile(attempts: DataFrame) -> DataFrame:
+    """How response times spread per indexer and day. A row stands for its queries at its mean latency, so the
+    percentiles are latencies that occurred. Equal latencies are summed before anything is ordered."""
+    rows = attempts.filter("query_count > 0 and avg_latency_ms is not null").groupBy("indexer", "day", "avg_latency_ms").agg(
+        F.sum("query_count").alias("queries"), F.sum(F.col("query_count") * F.col("stdev_latency_ms") ** 2).alias("within"),
+        F.count_if(F.col("stdev_latency_ms").isNull()).alias("unknown"), F.max("max_latency_ms").alias("peak"))
+    day = Window.partitionBy("indexer", "day")
+    upto = day.orderBy("avg_latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select(
+        "*", F.sum("queries").over(day).alias("total"), F.sum("queries").over(upto).alias("upto"),
+        F.sum(F.col("queries") * F.col("avg_latency_ms")).over(day).alias("weighted")).withColumn("mean", ratio("weighted", "total"))
+    percentile = lambda p: F.min(F.when(100 * F.col("upto") >= p * F.col("total"), F.col("avg_latency_ms"))).alias(f"p{p}_ms")
+    spread = F.sum(F.col("within") + F.col("queries") * (F.col("avg_latency_ms") - F.col("mean")) ** 2)
+    return rows.groupBy("indexer", "day").agg(
+        F.max("total").alias("query_count"), F.max("mean").alias("mean_ms"), percentile(50), percentile(90), percentile(99),
+        F.when(F.sum("unknown") == 0, F.sqrt(spread / F.max("total"))).alias("stdev_ms"), F.max("peak").alias("max_ms"))

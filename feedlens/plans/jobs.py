@@ -400,6 +400,10 @@ def bad_bucket_streaks(spark: SparkSession, root: str) -> DataFrame:
     return analysis.bad_bucket_streaks(f.indexer_bucket, f.cfg)
 
 
+def latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.latency_profile(feed(spark, root).indexer_attempts)
+
+
 def bad_bucket_peers(spark: SparkSession, root: str) -> DataFrame:
     f = feed(spark, root)
     return peers.bad_bucket_peers(f.allocation_bucket, f.indexer_bucket, f.cfg)

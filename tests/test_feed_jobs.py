@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import health, peers
+from feedlens.operators import analysis, health, peers
+from feedlens.operators.accounting import account_for_rows
 from feedlens.plans import ingest, jobs, publishing, stored_days
 from feedlens.plans.feed import Feed as FeedPlan
 from feedlens.sources import files, schemas, store
@@ -46,8 +47,6 @@ def test_every_row_has_its_first_outcome(spark):
     feed.document("indexer", 14, 1_000_006, "gone", 1, [attempt("0xA1", "QmOne", T0, 2, 2)])
     feed.attempt_docs.pop()
     plan = FeedPlan(feed.tables(spark))
-    from feedlens.operators.accounting import account_for_rows
-
     got = {(r.topic, r.day and str(r.day), r.outcome): (r.rows, r.documents, r.query_count) for r in account_for_rows(plan.tables, plan.published).collect()}
     counted = {("indexer", f"2026-09-0{7 + i}", "counted"): (2, 1, 160.0) for i in range(3)}
     assert got == counted | {("query", f"2026-09-0{7 + i}", "counted"): (1, 1, 160.0) for i in (0, 2)} | {
@@ -122,6 +121,20 @@ def test_peers_of_bad_buckets_equal_plain_python(spark):
         assert got[key][:2] == (compared, n) and got[key][2] == (rate if rate is None else pytest.approx(rate))
 
 
+def test_latency_profile_equals_single_queries(spark):
+    day = dt.date(2026, 4, 1)
+    rows = [("a", day, 3.0, 10.0, 2.0, 50.0), ("a", day, 5.0, 20.0, 0.0, None), ("a", day, 2.0, 90.0, 1.0, 99.0), ("a", day, 0.0, 500.0, 1.0, 999.0),
+            ("a", day, 4.0, None, 1.0, 999.0), (None, day, 1.0, 7.0, None, None), (None, day, 99.0, 6.0, 1.0, None)]
+    frame = spark.createDataFrame(rows, "indexer string, day date, query_count double, avg_latency_ms double, stdev_latency_ms double, max_latency_ms double")
+    got = {r.indexer: r for r in analysis.latency_profile(frame).collect()}
+    single = [x + s * sign for _, _, q, x, s, _ in rows[:3] for _ in range(int(q)) for sign in (-1, 1)]  # a spread of s around x
+    mean = sum(single) / len(single)
+    r = got["a"]
+    assert (r.query_count, r.p50_ms, r.p90_ms, r.p99_ms, r.max_ms) == (10, 20, 90, 90, 99) and r.mean_ms == pytest.approx(mean)
+    assert r.stdev_ms == pytest.approx((sum((x - mean) ** 2 for x in single) / len(single)) ** 0.5)
+    assert (got[None].p50_ms, got[None].p99_ms, got[None].stdev_ms, got[None].max_ms) == (6, 6, None, None)
+
+
 def published(spark, target, plan):
     return {name: spark_rows(publishing.read_published(spark, target, name, getattr(plan, name).schema)) for name in publishing.PUBLISHED}
 
