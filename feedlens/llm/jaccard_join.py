@@ -1,28 +1,25 @@
 """Link texts whose sets of word n-grams have a high Jaccard similarity, exactly and without all pairs.
 
-The n-grams of all texts have one global order, that of their hashes, and the join works on vertical
-fragments of it:
-
-1. Texts with equal sets collapse into one representative.
-2. Similar sets differ in few n-grams. Cutting the order into more fragments than they can differ in
-   leaves at least one fragment in which both sets are equal, so equal fragments name the candidates.
-   (Sets too small for that share one of their first n-grams instead.)
-3. Candidates form clusters. In each cluster, some members serve as hubs. Overlaps of members with hubs
-   are counted in every fragment separately and then summed for each pair.
-4. In a large cluster, whoever is not yet linked to the largest group becomes a hub in a second pass.
-   Of any two texts in different groups, one has then been compared with the other, so no link is missed,
-   while texts in the largest group are never compared with each other.
+The n-grams of all texts have one global order: that of their hashes, with common n-grams last.
+
+1. Texts with equal sets are one node.
+2. Sets of which at least t percent is shared have one of their first ``size - ceil(t * size) + 1`` n-grams
+   in common. Texts that share such an n-gram form a bucket.
+3. Each text is compared with the smallest member of its buckets. This joins most copies into groups.
+4. Texts of one bucket that are in different groups are compared too, unless the number of first n-grams
+   that they share proves them too different. Texts that are already connected are never compared.
+5. To compare texts, the global order is cut into vertical fragments. Overlaps are counted in every fragment
+   separately and then summed for each pair.
 
 The result holds one row per text with the smallest key it can reach by links.
 
 Defined results: a NULL or blank text has no n-grams and links with nothing; a text with fewer words than
-an n-gram has is one n-gram; rows that repeat a key are one node, and where their texts differ, links of
-any of them may count; rows without a key keep a NULL component.
+an n-gram has is one n-gram; rows that repeat a key are one node with the links of all their texts; rows
+without a key keep a NULL component.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from dataclasses import dataclass
 from functools import cache
 
@@ -47,14 +44,12 @@ class JoinSettings:
     words: int = 4
     # Two sets link when 100 * intersection >= percent * union.
     percent: int = 85
-    # Sets smaller than this are compared by their first n-grams, not by fragments.
-    small: int = 50
     hubs: int = 192
     members_per_block: int = 1024
     # Fragments that one task compares, from one large cluster or many small ones.
     rows_per_task: int = 4096
-    # N-grams that occur in this many of about so many sampled texts count as common. They are left out of
-    # the signatures, which makes fewer candidates but never loses one.
+    # N-grams that occur in this many of about so many sampled texts count as common. They come last in the
+    # global order, which makes fewer candidates but never loses one.
     sample: int = 5_000
     common: int = 3
     # Rows of keys that are broadcast at most, to find their texts or fragments; more are joined by a shuffle.
@@ -118,59 +113,12 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
     return grams[first]
 
 
-@cache
-def _cuts(fragments: int) -> np.ndarray:
-    """Where each of so many equal fragments of the global order starts, and the end."""
-    return np.array([-(-(i << 64) // fragments) for i in range(fragments)] + [(1 << 64) - 1], np.uint64)
-
-
-class Signatures:
-    """Values of which two linked, unequal sets have at least one in common.
-
-    Leaving out common n-grams only lowers the number in which two sets differ, so every argument holds for
-    the rest of the sets; a set with too small a rest also has signatures that include common n-grams."""
-
-    def __init__(self, settings: JoinSettings, common: np.ndarray):
-        self.settings, self.common = settings, common
-        self.first = [1, 2]  # the smallest set size of each size class
-
-    def _classes(self, size: int):
-        """The classes in which the smaller set of a pair can be when the larger has ``size`` n-grams."""
-        t = self.settings.percent
-        while self.first[-1] <= size:
-            self.first.append(self.first[-1] * 100 // t + 1)
-        number = bisect_right(self.first, size) - 1
-        while number >= 0 and (self.first[number + 1] - 1) * 100 >= size * t:
-            yield number, self.first[number + 1] - 1
-            number -= 1
-
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        t, found, rest = self.settings.percent, [], grams
-        if len(self.common) and len(grams):
-            at = np.minimum(np.searchsorted(self.common, grams), len(self.common) - 1)
-            rest = grams[self.common[at] != grams]
-        sums = np.zeros(len(rest) + 1, np.uint64)
-        np.cumsum(_mix(rest), out=sums[1:])
-        for number, largest in self._classes(len(grams)) if len(grams) else ():
-            errors = largest * (100 - t) // t  # most n-grams that are in one set only
-            if errors == 0:
-                continue
-            mark = np.uint64((number + 1) * int(_ODD[2]) % (1 << 64))
-            if len(rest) <= errors:  # the sets may share common n-grams only
-                found.append(_mix(~grams[:errors + 1] ^ mark))
-            # At most ``errors`` n-grams come before the first shared one.
-            prefix = rest[:errors + 1]
-            if largest < self.settings.small:
-                found.append(_mix(prefix ^ mark))
-                continue
-            fragments = errors + 2 + errors // 5
-            cuts = np.searchsorted(rest, _cuts(fragments))
-            cuts[-1] = len(rest)
-            full = np.flatnonzero(cuts[1:] - cuts[:-1] >= 2)  # a single n-gram says little
-            found.append(_mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mark + full.astype(np.uint64)))
-            if len(full) <= errors:  # equal fragments may all be nearly empty
-                found.append(_mix(_mix(prefix ^ mark)))
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+def first_ngrams(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams of which two linked sets share at least one."""
+    if len(common):
+        late = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+        grams = np.concatenate([grams[~late], grams[late]])
+    return grams[:len(grams) * (100 - percent) // 100 + 1]
 
 
 def common_ngrams(rows: DataFrame, settings: JoinSettings) -> np.ndarray:
@@ -188,25 +136,31 @@ def common_ngrams(rows: DataFrame, settings: JoinSettings) -> np.ndarray:
     return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
 
 
+def _node(grams: np.ndarray) -> int:
+    """One number for all texts with this set."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
+
+
 def _describe(settings: JoinSettings):
     def describe(batches):
         for keys, texts in slices(batches):
             sets = [ngram_set(t, settings.words) for t in texts]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary())], ["key", "size", "digest"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([_node(s) for s in sets], pa.int64())], ["key", "size", "node"])
 
     return describe
 
 
 def _sign(settings: JoinSettings, common: np.ndarray):
     def sign(batches):
-        signatures = Signatures(settings, common)
-        for keys, texts in slices(batches):
-            found = [signatures.of(ngram_set(t, settings.words)) for t in texts]
+        for _, texts in slices(batches):
+            sets = [ngram_set(t, settings.words) for t in texts]
+            found = [first_ngrams(s, common, settings.percent) for s in sets]
+            counts = [len(f) for f in found]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(np.array([k or 0 for k in keys], np.int64), [len(f) for f in found])),
-                pa.array(np.concatenate(found).view(np.int64))], ["key", "signature"])
+                pa.array(np.repeat(np.array([_node(s) for s in sets], np.int64), counts)),
+                pa.array(np.repeat(np.array([len(s) for s in sets], np.int64), counts)),
+                pa.array(np.concatenate(found).view(np.int64))], ["node", "size", "gram"])
 
     return sign
 
@@ -225,13 +179,14 @@ MATCHES = 1 << 21
 def _fragments(settings: JoinSettings):
     """Each set cut at fixed places of the global order: one row for each fragment."""
     def cut(batches):
-        for keys, texts in slices(batches):
+        for _, texts in slices(batches):
             rows = []
-            for key, text in zip(keys, texts):
+            for text in texts:
                 grams = ngram_set(text, settings.words)
+                node = _node(grams)
                 bounds = np.searchsorted(grams >> np.uint64(64 - FRAGMENT_BITS), np.arange((1 << FRAGMENT_BITS) + 1, dtype=np.uint64))
-                rows += [(key, f, grams[a:b].tobytes()) for f, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.binary()))], ["key", "fragment", "grams"])
+                rows += [(node, f, grams[a:b].tobytes()) for f, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.binary()))], ["node", "fragment", "grams"])
 
     return cut
 
@@ -239,7 +194,8 @@ def _fragments(settings: JoinSettings):
 def _count_overlaps(rows: pd.DataFrame) -> pd.DataFrame:
     """Partial overlaps of members with the hubs they meet in one fragment: one array for each member, with a
     number for each hub."""
-    rows = rows.sort_values("meeting", kind="stable")
+    # Rows that repeat a key can bring the same text twice.
+    rows = rows.drop_duplicates(["meeting", "node", "place"]).sort_values("meeting", kind="stable")
     meeting, place = rows["meeting"].to_numpy(), rows["place"].to_numpy()
     grams = [np.frombuffer(b, np.uint64) for b in rows["grams"]]
     cuts = [*np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1)).tolist(), len(rows)]
@@ -264,75 +220,73 @@ def _count_overlaps(rows: pd.DataFrame) -> pd.DataFrame:
             found += np.bincount((member[own_at] - start) * hubs + hub[at], minlength=len(found))
         overlaps += list(found.astype(np.int32).reshape(-1, hubs)[place[start:end] < 0])
     kept = place < 0
-    return pd.DataFrame({"key": rows["key"].to_numpy()[kept], "hub_block": rows["hub_block"].to_numpy()[kept], "overlaps": overlaps})
-
-
-def compare(members: DataFrame, hubs: DataFrame, fragments: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links between the members of each cluster and its hubs.
-
-    ``members``: cluster, key, size, blocks (of members in the cluster). ``hubs``: cluster, key, size and
-    ``rank`` from 0. Both sides meet in groups of bounded size, one for each fragment."""
-    hubs = hubs.select("cluster", "key", "size", F.floor(F.col("rank") / settings.hubs).cast("long").alias("hub_block"),
-                       F.pmod("rank", F.lit(settings.hubs)).cast("int").alias("place"))
-    blocks = hubs.select("cluster", "hub_block").distinct()
-    spread = members.groupBy("cluster").agg(F.first("blocks").alias("blocks"))
-    left = members.select("cluster", "key", F.pmod(F.xxhash64("key"), "blocks").alias("member_block")).join(blocks, "cluster")
-    right = hubs.join(spread, "cluster").select("cluster", "key", "hub_block", "place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("member_block"))
-    columns = ["key", "hub_block", "place", F.xxhash64("cluster", "hub_block", "member_block").alias("meeting")]
-    meetings = left.withColumn("place", F.lit(-1)).select(columns).unionAll(right.select(columns))
+    return pd.DataFrame({"node": rows["node"].to_numpy()[kept], "block": rows["block"].to_numpy()[kept], "overlaps": overlaps})
+
+
+def _can_link(percent: int) -> str:
+    """Whether sets of ``size`` and ``hub_size`` can link when they share ``n`` of their first n-grams: all that
+    they share beyond these lies in the rest of one of them."""
+    rest = f"greatest(size - floor(size * {100 - percent} / 100), hub_size - floor(hub_size * {100 - percent} / 100)) - 1"
+    return (f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size) and "
+            f"{100 + percent} * (n + {rest}) >= {percent} * (size + hub_size)")
+
+
+def compare(pairs: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links ``a``, ``b`` among the pairs (``node``, ``size``, ``hub``, ``hub_size``), and any others found on the way.
+
+    Hubs that share their smallest partner form blocks. A text meets a block once, however many of its hubs
+    it is paired with, in groups of bounded size, one for each fragment. ``keys`` names a row of ``texts`` for each node."""
+    hubs = pairs.groupBy("hub", "hub_size").agg(F.min("node").alias("partner")).selectExpr(
+        "hub", "hub_size", "partner", "row_number() over (partition by partner order by hub) - 1 as rank").selectExpr(
+        "hub", "hub_size", f"xxhash64(partner, floor(rank / {settings.hubs})) as block", f"cast(rank % {settings.hubs} as int) as place")
+    hubs = materialize(hubs, "hubs")
+    members = materialize(pairs.join(hubs.select("hub", "block"), "hub").select("node", "size", "block").distinct(), "members")
+    spread = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / settings.members_per_block).alias("parts"))
+    left = members.join(spread, "block").selectExpr("node", "block", "-1 as place", "xxhash64(block, pmod(xxhash64(node), parts)) as meeting")
+    right = hubs.join(spread, "block").selectExpr("hub as node", "block", "place", "explode(sequence(0L, parts - 1)) as part")
+    meetings = materialize(left.unionAll(right.selectExpr("node", "block", "place", "xxhash64(block, part) as meeting")), "meetings")
     size = meetings.count()
     tasks = -(-size // settings.rows_per_task) or 1
-    rows = fragments.join(F.broadcast(meetings) if size <= settings.broadcast_keys else meetings, "key")
-    partial = rows.groupBy("fragment", F.pmod("meeting", F.lit(tasks)).alias("task")).applyInPandas(_count_overlaps, "key long, hub_block long, overlaps array<int>")
-    parts = partial.groupBy("key", "hub_block").agg(F.collect_list("overlaps").alias("parts"))  # one for each fragment
-    total = parts.select("key", "hub_block", F.reduce(F.slice("parts", 2, 1 << FRAGMENT_BITS), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("overlaps"))
-    listed = hubs.groupBy("cluster", "hub_block").agg(F.collect_list(F.struct("place", "key", "size")).alias("hubs"))  # at most settings.hubs
-    pairs = total.join(members.select("cluster", "key", "size"), "key").join(listed, ["cluster", "hub_block"])
+    wanted = keys.join(meetings.select("node").distinct(), "node", "left_semi").select("key").distinct()
+    fragments = _of_keys(texts, wanted, settings).mapInArrow(_fragments(settings), "node long, fragment int, grams binary")
+    rows = fragments.join(F.broadcast(meetings) if size <= settings.broadcast_keys else meetings, "node")
+    partial = rows.groupBy("fragment", F.pmod("meeting", F.lit(tasks)).alias("task")).applyInPandas(_count_overlaps, "node long, block long, overlaps array<int>")
+    parts = partial.groupBy("node", "block").agg(F.collect_list("overlaps").alias("parts"))  # one for each fragment
+    total = parts.select("node", "block", F.reduce(F.slice("parts", 2, 1 << FRAGMENT_BITS), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("overlaps"))
+    listed = hubs.groupBy("block").agg(F.collect_list(F.struct("place", "hub", "hub_size")).alias("hubs"))  # at most settings.hubs
     shared = lambda hub: F.get("overlaps", hub["place"])
-    linked = F.filter("hubs", lambda hub: (hub["key"] != F.col("key")) & (100 * shared(hub) >= settings.percent * (F.col("size") + hub["size"] - shared(hub))))
-    return pairs.select(F.col("key").alias("a"), F.explode(linked["key"]).alias("b"))
+    linked = F.filter("hubs", lambda hub: (hub["hub"] != F.col("node")) & (100 * shared(hub) >= settings.percent * (F.col("size") + hub["hub_size"] - shared(hub))))
+    return total.join(members, ["node", "block"]).join(listed, "block").select(F.col("node").alias("a"), F.explode(linked["hub"]).alias("b"))
 
 
 def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sets = materialize(rows.mapInArrow(_describe(settings), "key long, size long, digest binary"), "sets")
+    sets = materialize(rows.mapInArrow(_describe(settings), "key long, size long, node long"), "sets")
+    filled = sets.filter("size > 0 and key is not null")
     # One text stands for all with an equal set; finding it combines before the shuffle.
-    unequal = sets.filter("size > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("key")).select("key").distinct()
-    common = common_ngrams(rows, settings)
-    signed = _of_keys(rows, unequal, settings).mapInArrow(_sign(settings, common), "key long, signature long")
-    chained = signed.selectExpr("key", "min(key) over (partition by signature) as other").filter("key != other")
-    candidates = materialize(chained.groupBy(F.col("key").alias("a"), F.col("other").alias("b")).agg(F.count(F.lit(1)).alias("n")), "candidates")
-    clusters = connected_components(candidates.select("a", "b"))
-    strength = candidates.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    sizes = sets.filter("size > 0 and key is not null").groupBy("key").agg(F.max("size").alias("size"))
-    spread = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("m"))
-    members = materialize(
-        clusters.join(spread, "component").join(strength, "node", "left").join(sizes, F.col("node") == F.col("key"))
-        .select(F.col("component").alias("cluster"), "key", "size", "m", F.coalesce("n", F.lit(0)).alias("n"),
-                F.ceil(F.col("m") / settings.members_per_block).alias("blocks")), "members")
-    fragments = _of_keys(rows, members.select("key"), settings).mapInArrow(_fragments(settings), "key long, fragment int, grams binary")
-    repeated = members.join(sets.groupBy("key").count().filter("count > 1"), "key", "left_semi").select("key")
-    if not repeated.isEmpty():  # one text stands for a repeated key
-        again = fragments.join(repeated, "key", "left_semi").dropDuplicates(["key", "fragment"])
-        fragments = fragments.join(repeated, "key", "left_anti").unionAll(again)
-    fragments = materialize(fragments, "fragments")
-
-    ranked = members.selectExpr("*", f"row_number() over (partition by cluster order by n desc, key) - 1 as rank").filter(F.col("rank") < settings.hubs)
-    links = materialize(compare(members, ranked, fragments, settings), "links")
-    large = members.filter(F.col("m") > settings.hubs)
-    if not large.isEmpty():
-        groups = large.join(connected_components(links), F.col("key") == F.col("node"), "left").select(large["*"], F.coalesce("component", "key").alias("group"))
-        largest = groups.groupBy("cluster", "group").count().groupBy("cluster").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-        apart = groups.join(largest, "cluster").filter("group != largest").join(ranked.select("key"), "key", "left_anti")
-        later = apart.selectExpr("cluster", "key", "size", "row_number() over (partition by cluster order by key) - 1 as rank")
-        links = links.unionAll(compare(large, later, fragments, settings))
-    # Equal sets join their representative, and rows that share a key are one node.
-    same = sets.filter("size > 0 and key is not null")
-    first = same.groupBy("digest").agg(F.min("key").alias("first"))
-    copies = same.join(first, "digest").filter("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
-    found = connected_components(links.unionAll(copies))
-    return sets.join(found, F.col("key") == F.col("node"), "left").select(
+    first = materialize(filled.groupBy("node").agg(F.min("key").alias("key")), "first")
+    texts = _of_keys(rows, first.select("key").distinct(), settings)
+    signed = texts.mapInArrow(_sign(settings, common_ngrams(rows, settings)), "node long, size long, gram long")
+    buckets = materialize(signed.selectExpr("*", "min(struct(node, size)) over (partition by gram) as hub", "max(node) over (partition by gram) as last")
+                          .filter("hub.node != last").drop("last"), "buckets")
+
+    near = buckets.filter("node != hub.node").groupBy("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")).agg(F.count(F.lit(1)).alias("n"))
+    links = materialize(compare(near.filter(_can_link(settings.percent)), texts, first, settings), "links")
+    groups = connected_components(links).withColumnRenamed("component", "group")
+    grouped = buckets.drop("hub").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    apart = materialize(grouped.selectExpr("*", "min(group) over (partition by gram) as low", "max(group) over (partition by gram) as high")
+                        .filter("low != high").drop("low", "high"), "apart")
+    others = apart.select("gram", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "group")])
+    met = apart.join(others, "gram").filter(f"node > hub_node and group != hub_group and 100 * least(size, hub_size) >= {settings.percent} * greatest(size, hub_size)")
+    open_pairs = met.groupBy("node", "size", F.col("hub_node").alias("hub"), "hub_size").agg(F.count(F.lit(1)).alias("n")).filter(_can_link(settings.percent))
+    links = links.unionAll(compare(materialize(open_pairs, "pairs"), texts, first, settings))
+
+    # Back from sets to keys: every key joins the one that stands for its set.
+    named = links.join(first.select(F.col("node").alias("a"), F.col("key").alias("left")), "a").join(first.select(F.col("node").alias("b"), F.col("key").alias("right")), "b")
+    copies = filled.join(first.select("node", F.col("key").alias("first")), "node").filter("key != first")
+    found = connected_components(named.select(F.col("left").alias("a"), F.col("right").alias("b")).unionAll(copies.select(F.col("key").alias("a"), F.col("first").alias("b"))))
+    return sets.join(found, F.col("key") == found["node"], "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))
 
 

@@ -151,7 +151,11 @@ def test_links_equal_brute_force(spark, docs, empty):
         for _ in range(rng.randint(0, 5)):
             copy[rng.randrange(len(copy))] = "".join(rng.choices("abcdef", k=6))
         rows.append((1000 + i, " ".join(copy)))
-    sets = {i: set(jaccard_join.ngram_set(t, 4).tolist()) for i, t in rows}
+    rows += [(2000, None), (2001, rows[4][1] + " more"), (2002, rows[4][1].upper())]
+    sets = {}
+    for i, t in rows:
+        w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
+        sets[i] = {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
     root = {i: i for i in sets}
 
     def find(i):
@@ -169,6 +173,15 @@ def test_links_equal_brute_force(spark, docs, empty):
     assert jaccard_join.link_texts(empty).count() == 0
 
 
+def test_rows_that_repeat_a_key_have_the_links_of_all_their_texts(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join(words(rng, "en", 90)) for _ in range(3))
+    rows = [(7, one), (7, one), (7, two), (3, one + " end"), (9, two + " end"), (5, three), (8, None), (None, three)]
+    got = jaccard_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in got} == {(7, 3), (3, 3), (9, 3), (5, 5), (8, 8), (None, None)}
+
+
 def test_equal_words_have_equal_hashes_wherever_they_stand():
     words = b"a " * 50_000 + b"Foo" + b" x" * 70_000 + b"\t" + b"y" * 200_000 + b"\n foo"  # longer than a span
     hashed = jaccard_join.word_hashes(words)
@@ -182,8 +195,8 @@ def test_overlaps_are_counted_in_slices(monkeypatch, held):
     rng = np.random.default_rng(3)
     sets = {key: np.unique(rng.integers(0, 40, 5 * key).astype(np.uint64)) for key in range(7)}
     rows = [(key, 0, place, 1, sets[key].tobytes()) for key in sets for place in ([-1, key] if key < 3 else [-1])]
-    out = jaccard_join._count_overlaps(pd.DataFrame(rows, columns=["key", "hub_block", "place", "meeting", "grams"]))
-    assert {r.key: list(r.overlaps) for r in out.itertuples()} == {
+    out = jaccard_join._count_overlaps(pd.DataFrame(rows + rows[:3], columns=["node", "block", "place", "meeting", "grams"]))
+    assert {r.node: list(r.overlaps) for r in out.itertuples()} == {
         key: [len(np.intersect1d(own, sets[hub])) for hub in range(3)] for key, own in sets.items()}
 
 
