@@ -5,7 +5,8 @@ The n-grams of all texts have one global order: that of their hashes, with commo
 1. Texts with equal sets are one node.
 2. Sets of which at least t percent is shared have one of their first ``size - ceil(t * size) + 1`` n-grams
    in common. Texts that share such an n-gram form a bucket.
-3. Each text is compared with the smallest member of its buckets. This joins most copies into groups.
+3. Each text is compared with one other, of those that are the smallest of a bucket the one it shares most
+   buckets with. This joins most copies into groups.
 4. Texts of one bucket that are in different groups are compared too, unless the number of first n-grams
    that they share proves them too different. Texts that are already connected are never compared.
 5. To compare texts, the global order is cut into vertical fragments. Overlaps are counted in every fragment
@@ -234,11 +235,12 @@ def _can_link(percent: int) -> str:
 def compare(pairs: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links ``a``, ``b`` among the pairs (``node``, ``size``, ``hub``, ``hub_size``), and any others found on the way.
 
-    Hubs that share their smallest partner form blocks. A text meets a block once, however many of its hubs
+    Hubs that are paired with the same smallest text form blocks. A text meets a block once, however many of its hubs
     it is paired with, in groups of bounded size, one for each fragment. ``keys`` names a row of ``texts`` for each node."""
-    hubs = pairs.groupBy("hub", "hub_size").agg(F.min("node").alias("partner")).selectExpr(
-        "hub", "hub_size", "partner", "row_number() over (partition by partner order by hub) - 1 as rank").selectExpr(
-        "hub", "hub_size", f"xxhash64(partner, floor(rank / {settings.hubs})) as block", f"cast(rank % {settings.hubs} as int) as place")
+    ends = pairs.select("hub", "node").unionAll(pairs.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
+    lowest = ends.groupBy("hub").agg(F.least("hub", F.min("node")).alias("lowest"))
+    ranked = pairs.select("hub", "hub_size").distinct().join(lowest, "hub").selectExpr("*", "row_number() over (partition by lowest order by hub) - 1 as rank")
+    hubs = ranked.selectExpr("hub", "hub_size", f"xxhash64(lowest, floor(rank / {settings.hubs})) as block", f"cast(rank % {settings.hubs} as int) as place")
     hubs = materialize(hubs, "hubs")
     members = materialize(pairs.join(hubs.select("hub", "block"), "hub").select("node", "size", "block").distinct(), "members")
     spread = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / settings.members_per_block).alias("parts"))
@@ -272,7 +274,9 @@ def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: st
                           .filter("hub.node != last").drop("last"), "buckets")
 
     near = buckets.filter("node != hub.node").groupBy("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")).agg(F.count(F.lit(1)).alias("n"))
-    links = materialize(compare(near.filter(_can_link(settings.percent)), texts, first, settings), "links")
+    near = near.filter(f"100 * least(size, hub_size) >= {settings.percent} * greatest(size, hub_size)")
+    nearest = near.groupBy("node", "size").agg(F.max_by(F.struct("hub", "hub_size"), F.struct("n", "hub")).alias("best")).select("node", "size", "best.*")
+    links = materialize(compare(materialize(nearest, "nearest"), texts, first, settings), "links")
     groups = connected_components(links).withColumnRenamed("component", "group")
     grouped = buckets.drop("hub").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     apart = materialize(grouped.selectExpr("*", "min(group) over (partition by gram) as low", "max(group) over (partition by gram) as high")
