@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import SECONDS_PER_DAY
-from feedlens.operators import accounting, analysis, calls, checks, dedup, documents, health, peers, reads, rollups
+from feedlens.operators import accounting, analysis, calls, checks, dedup, documents, health, outages, peers, reads, rollups
 from feedlens.operators.provenance import in_calendar_rows
 from feedlens.plans import ingest, publishing
 from feedlens.plans import stored_days as days
@@ -409,6 +409,11 @@ def bad_bucket_peers(spark: SparkSession, root: str) -> DataFrame:
     return peers.bad_bucket_peers(f.allocation_bucket, f.indexer_bucket, f.cfg)
 
 
+def deployment_outages(spark: SparkSession, root: str) -> DataFrame:
+    f = feed(spark, root)
+    return outages.deployment_outages(f.query_results, f.indexer_attempts, f.cfg)
+
+
 def export_daily_json(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Exports days as one JSON object each, by default the last seven with figures; returns the exported rows."""
     f = feed(spark, root)
