@@ -48,7 +48,9 @@ class KatzSettings:
     vocabulary: int = 1_000_000
     # Words whose mutual bigrams are counted in a matrix.
     frequent: int = 512
-    bigrams_per_group: int = 3_000_000
+    bigrams_per_group: int = 1_000_000
+    # Texts whose partial sums meet in one group.
+    texts_per_group: int = 10_000
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -235,7 +237,7 @@ def _deal_bigrams(vocabulary: Vocabulary, pairs: np.ndarray, groups: int):
                 rows["train"], rows["doc"] = train, key or 0
                 held.append(rows)
                 size += len(rows)
-            if size > 2_000_000:
+            if size > 500_000:
                 yield flush(held)
                 held, size = [], 0
         if held:
@@ -306,7 +308,7 @@ def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
 
 
 def _asked(batches):
-    for (data,) in slices(batches):
+    for (data,) in slices(batches, 1):
         for block in data:
             asked = _from_bytes(block, ASKED)
             yield _batch([np.ascontiguousarray(asked["word"]), np.ascontiguousarray(asked["by"])], "asked long, by long")
@@ -354,7 +356,7 @@ def score_texts(docs: DataFrame, training, settings: KatzSettings = KatzSettings
     pairs[cells[:, 0].astype(np.int64)] = cells[:, 1]
     total, texts = first.filter("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     groups = max(1, -(-total // settings.bigrams_per_group))
-    places = max(1, -(-texts // 50_000))
+    places = max(1, -(-texts // settings.texts_per_group))
     dealt = rows.mapInArrow(_deal_bigrams(vocabulary, pairs, groups), PACKED)
     here = F.col("place") < 0
     # Sums made while reading go through as they are, dealt evenly.
@@ -369,7 +371,7 @@ def score_texts(docs: DataFrame, training, settings: KatzSettings = KatzSettings
     d = discounts(numbers.tolist())
 
     def weigh(batches):
-        for (data,) in slices(batches):
+        for (data,) in slices(batches, 1):
             for block in data:
                 c = _from_bytes(block, CONTEXT)
                 mass = c["more"] + sum(c[f"r{r + 1}"] * (r + 1) * x for r, x in enumerate(d))

@@ -293,6 +293,11 @@ def test_every_training_word_has_its_own_entry(spark, vocabulary):
         assert got[i].score == pytest.approx(sum(map(score, t, t[1:])))
 
 
+def test_scores_do_not_depend_on_the_sizes_of_groups(docs):
+    score = lambda **sizes: {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") % 5 != 0, katz.KatzSettings(frequent=4, **sizes)).collect()}
+    assert score(texts_per_group=3, bigrams_per_group=500) == pytest.approx(score())
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>é\r\nWARC/1.1\r\n\r\n" + "x" * 100
     pages = spark.createDataFrame([(3, "http://a/\r\nb", page), (1, None, page), (2, "u", None), (4, "u", "small"), (5, "u", "small")], "page_id long, url string, html string")
