@@ -2,10 +2,11 @@
 
 Writing stores each distinct payload once. Of the records that share a payload of at least
 ``min_shared_bytes``, the one with the smallest id is a ``response``; the others are ``revisit`` records
-that refer to it. Records are plain text lines to Spark, so its own writer commits the files.
+that refer to it. Records are plain text lines to Spark, so its own writer commits the files. They are
+compressed with gzip, as archives usually are; plain ones take about as much room as the pages themselves.
 
-Reading plans whole files as partitions. A task parses a record's headers first and skips the payload
-of records that the pushed filters or ``payload=false`` rule out, without reading it.
+Reading plans whole files, compressed or plain, as partitions. A task parses a record's headers first and
+skips the payload of records that the pushed filters or ``payload=false`` rule out.
 
 Defined results: a NULL payload is written as an empty one; a NULL URL leaves out its header; rows that
 repeat the smallest id of a shared payload are all responses; an empty table gives an archive without
@@ -14,6 +15,7 @@ records.
 
 from __future__ import annotations
 
+import gzip
 import io
 
 import pyarrow as pa
@@ -56,8 +58,8 @@ def _record(key: Column, url: Column, payload: Column, digest: Column, refers_to
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
-                   min_shared_bytes: int = MIN_SHARED_BYTES, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one record for each row of ``pages`` into archive files in ``folder``."""
+                   min_shared_bytes: int = MIN_SHARED_BYTES, date: str = "1970-01-01T00:00:00Z", compression: str = "gzip") -> None:
+    """Write one record for each row of ``pages`` into archive files in ``folder``. ``compression`` is gzip or none."""
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(payload).cast("string"), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     shared = (rows.filter(F.octet_length("payload") >= min_shared_bytes).groupBy("digest")
@@ -65,7 +67,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     rows = rows.join(shared, "digest", "left")
     refers_to = F.when(~F.col("key").eqNullSafe(F.col("first")), F.col("first"))
     records = rows.select(_record(F.col("key"), F.col("url"), F.col("payload"), F.col("digest"), refers_to, date).alias("value"))
-    records.write.option("lineSep", END).text(folder)
+    records.write.option("lineSep", END).option("compression", compression).text(folder)
 
 
 class ArchiveFiles(InputPartition):
@@ -110,7 +112,8 @@ class ArchiveReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as source:
-                for row in self._records(io.BufferedReader(source, 1 << 18)):
+                plain = gzip.GzipFile(fileobj=source) if path.endswith(".gz") else source
+                for row in self._records(io.BufferedReader(plain, 1 << 18)):
                     rows.append(row)
                     size += 500 + len(row[-1] or b"")
                     if size > BATCH_BYTES:

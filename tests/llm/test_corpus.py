@@ -310,6 +310,18 @@ def test_archives_round_trip(spark, scratch):
     assert [r.record_id for r in revisits.collect()] == ["<urn:page:3>"]
 
 
+def test_archives_are_compressed_and_plain_ones_read_alike(spark, scratch):
+    rng = random.Random(2)
+    pages = spark.createDataFrame([(i, f"http://a/{i}", " ".join(words(rng, "en", 900))) for i in range(80)], "page_id long, url string, html string").coalesce(2)
+    warc.write_archives(pages, f"{scratch}/packed")
+    warc.write_archives(pages, f"{scratch}/plain", compression="none")
+    size = lambda name: sum(f.stat().st_size for f in os.scandir(f"{scratch}/{name}"))
+    assert size("packed") < size("plain") / 2
+    read = lambda name, **options: sorted(tuple(r) for r in warc.read_archives(spark, f"{scratch}/{name}", **options).collect())
+    assert len(read("packed")) == 80 and read("packed") == read("plain")
+    assert read("packed", payload=False) == read("plain", payload=False)
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://Shop.Example.org/es/1", "https://example.org/en/12", "http://x.org", "http://a.com/de/1", None, "nothing", "http://spam.net/?a=1&b=2"]
     urls += [f"http://casino-{i}.test/win/{i * 7919}?a={i}&b={i}" for i in range(40)] + [f"http://news.test/story{i % 10}" for i in range(40)]
