@@ -1,15 +1,16 @@
 """Link texts whose sets of word n-grams have a high Jaccard similarity, exactly and without all pairs.
 
-The n-grams of all texts have one global order: that of their hashes, with common n-grams last.
-
 1. Texts with equal sets are one node.
-2. Sets of which at least t percent is shared have one of their first ``size - ceil(t * size) + 1`` n-grams
-   in common. Texts that share such an n-gram form a bucket.
+2. The hashes of n-grams are cut into ranges, a few more than the n-grams in which two linked sets of that size
+   can differ. So linked sets agree in whole ranges. Texts that agree in a range form a bucket. A range holds
+   several n-grams, so a phrase that many texts share does not bring them together. Texts that consist mostly of
+   common n-grams are also in the buckets of their first n-grams, in an order that has common ones last.
 3. Each text is compared with one other, of those that are the smallest of a bucket the one it shares most
    buckets with. This joins most copies into groups.
-4. Texts of one bucket that are in different groups are compared too, unless the number of first n-grams
-   that they share proves them too different. Texts that are already connected are never compared.
-5. To compare texts, the global order is cut into vertical fragments. Overlaps are counted in every fragment
+4. Texts of one bucket that are in different groups are compared too, unless what they share of these n-grams
+   proves them too different. Texts that are already connected are never compared. Large buckets are not joined
+   into pairs: the texts of overlapping ones form a cluster, which is compared in blocks.
+5. To compare texts, their hashes are cut into vertical fragments. Overlaps are counted in every fragment
    separately and then summed for each pair.
 
 The result holds one row per text with the smallest key it can reach by links.
@@ -47,10 +48,12 @@ class JoinSettings:
     percent: int = 85
     hubs: int = 192
     members_per_block: int = 1024
+    # Texts of a bucket that are paired with each other; those of larger buckets are compared in blocks.
+    paired: int = 32
     # Fragments that one task compares, from one large cluster or many small ones.
     rows_per_task: int = 4096
-    # N-grams that occur in this many of about so many sampled texts count as common. They come last in the
-    # global order, which makes fewer candidates but never loses one.
+    # N-grams that occur in this many of about so many sampled texts count as common. Ranges that hold no others
+    # are left out where enough remain, which makes fewer candidates but never loses one.
     sample: int = 5_000
     common: int = 3
     # Rows of keys that are broadcast at most, to find their texts or fragments; more are joined by a shuffle.
@@ -114,12 +117,43 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
     return grams[first]
 
 
-def first_ngrams(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams of which two linked sets share at least one."""
-    if len(common):
-        late = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
-        grams = np.concatenate([grams[~late], grams[late]])
-    return grams[:len(grams) * (100 - percent) // 100 + 1]
+@cache
+def size_classes(percent: int) -> np.ndarray:
+    """The least size of each class of sets. Linked sets are in one class or in neighbouring ones."""
+    least = [1]
+    while least[-1] < 1 << 40:
+        least.append(max(least[-1] + 1, -(-100 * least[-1] // percent)))
+    return np.array(least)
+
+
+def signatures(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which two different sets that link share at least one.
+
+    Sets that link differ in ``most`` n-grams at most, so they agree in all but ``most`` ranges. Ranges without
+    an uncommon n-gram are left out. A set with so many of them that no other might be left also has its first
+    n-grams as signatures, with common ones last: of these, too, linked sets share one. Signatures of ranges are odd,
+    those of n-grams even."""
+    late = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams if len(common) else np.zeros(len(grams), bool)
+    sums, uncommon = np.zeros(len(grams) + 1, np.uint64), np.zeros(len(grams) + 1, np.int64)
+    np.cumsum(_mix(grams), out=sums[1:])
+    np.cumsum(~late, out=uncommon[1:])
+    least = size_classes(percent)
+    own = int(np.searchsorted(least, len(grams), "right")) - 1
+    found, first = [], False
+    for smaller in range(max(own - 1, 0), own + 1):  # the class of the smaller set of a pair
+        most = int(least[smaller + 1] - 1) * (100 - percent) // percent
+        if not most:
+            continue  # only equal sets link
+        ranges = most + most // 16 + 3
+        inner = np.searchsorted(grams, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges))
+        cuts = np.concatenate([[0], inner, [len(grams)]])
+        kept = uncommon[cuts[1:]] > uncommon[cuts[:-1]]
+        found.append((sums[cuts[1:]] - sums[cuts[:-1]])[kept] | np.uint64(1))
+        first |= int(kept.sum()) <= most
+    if first:
+        ordered = np.concatenate([grams[~late], grams[late]])
+        found.append(ordered[:len(grams) * (100 - percent) // 100 + 1] & ~np.uint64(1))
+    return np.unique(np.concatenate(found)) if found else grams[:0]
 
 
 def common_ngrams(rows: DataFrame, settings: JoinSettings) -> np.ndarray:
@@ -156,12 +190,12 @@ def _sign(settings: JoinSettings, common: np.ndarray):
     def sign(batches):
         for _, texts in slices(batches):
             sets = [ngram_set(t, settings.words) for t in texts]
-            found = [first_ngrams(s, common, settings.percent) for s in sets]
+            found = [signatures(s, common, settings.percent) for s in sets]
             counts = [len(f) for f in found]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat(np.array([_node(s) for s in sets], np.int64), counts)),
                 pa.array(np.repeat(np.array([len(s) for s in sets], np.int64), counts)),
-                pa.array(np.concatenate(found).view(np.int64))], ["node", "size", "gram"])
+                pa.array(np.concatenate(found).view(np.int64))], ["node", "size", "signature"])
 
     return sign
 
@@ -225,15 +259,15 @@ def _count_overlaps(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _can_link(percent: int) -> str:
-    """Whether sets of ``size`` and ``hub_size`` can link when they share ``n`` of their first n-grams: all that
-    they share beyond these lies in the rest of one of them."""
+    """Whether sets of ``size`` and ``hub_size`` can link when they agree in ``ranges`` ranges and share ``n`` of their
+    first n-grams. Without a range, all that they share beyond these n-grams lies in the rest of one of them."""
     rest = f"greatest(size - floor(size * {100 - percent} / 100), hub_size - floor(hub_size * {100 - percent} / 100)) - 1"
-    return (f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size) and "
-            f"{100 + percent} * (n + {rest}) >= {percent} * (size + hub_size)")
+    return f"ranges > 0 or {100 + percent} * (n + {rest}) >= {percent} * (size + hub_size)"
 
 
 def compare(pairs: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links ``a``, ``b`` among the pairs (``node``, ``size``, ``hub``, ``hub_size``), and any others found on the way.
+    """Links ``a``, ``b`` that connect what the pairs (``node``, ``size``, ``hub``, ``hub_size``) connect, and any others
+    found on the way.
 
     Hubs that are paired with the same smallest text form blocks. A text meets a block once, however many of its hubs
     it is paired with, in groups of bounded size, one for each fragment. ``keys`` names a row of ``texts`` for each node."""
@@ -243,6 +277,27 @@ def compare(pairs: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinS
     hubs = ranked.selectExpr("hub", "hub_size", f"xxhash64(lowest, floor(rank / {settings.hubs})) as block", f"cast(rank % {settings.hubs} as int) as place")
     hubs = materialize(hubs, "hubs")
     members = materialize(pairs.join(hubs.select("hub", "block"), "hub").select("node", "size", "block").distinct(), "members")
+    return compare_blocks(hubs, members, texts, keys, settings)
+
+
+def compare_clusters(rows: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links among all texts that buckets connect (``node``, ``size``, ``signature``). In each cluster the texts are
+    ordered by size and cut into blocks; a text meets the blocks that hold sizes it can link with, up to its own."""
+    edges = rows.selectExpr("node as a", "min(node) over (partition by signature) as b")
+    ranked = rows.select("node", "size").distinct().join(connected_components(edges), "node").selectExpr(
+        "*", "row_number() over (partition by component order by size, node) - 1 as rank")
+    hubs = materialize(ranked.selectExpr("node as hub", "size as hub_size", f"xxhash64(component, floor(rank / {settings.hubs})) as block",
+                                         f"cast(rank % {settings.hubs} as int) as place", "component"), "cluster-hubs")
+    blocks = hubs.groupBy("component", "block").agg(F.min("hub_size").alias("least"), F.max("hub_size").alias("most"))
+    own = hubs.select("component", F.col("hub").alias("node"), F.col("hub_size").alias("size"))
+    members = own.join(blocks, "component").filter(f"least <= size and 100 * most >= {settings.percent} * size").select("node", "size", "block")
+    return compare_blocks(hubs.drop("component"), materialize(members, "cluster-members"), texts, keys, settings)
+
+
+def compare_blocks(hubs: DataFrame, members: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links of the members (``node``, ``size``, ``block``) with the hubs of their blocks (``hub``, ``hub_size``, ``block``,
+    ``place``). A text that links with several hubs has a link to the first; that one has the links to the others, once
+    for all such texts."""
     spread = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / settings.members_per_block).alias("parts"))
     left = members.join(spread, "block").selectExpr("node", "block", "-1 as place", "xxhash64(block, pmod(xxhash64(node), parts)) as meeting")
     right = hubs.join(spread, "block").selectExpr("hub as node", "block", "place", "explode(sequence(0L, parts - 1)) as part")
@@ -258,7 +313,19 @@ def compare(pairs: DataFrame, texts: DataFrame, keys: DataFrame, settings: JoinS
     listed = hubs.groupBy("block").agg(F.collect_list(F.struct("place", "hub", "hub_size")).alias("hubs"))  # at most settings.hubs
     shared = lambda hub: F.get("overlaps", hub["place"])
     linked = F.filter("hubs", lambda hub: (hub["hub"] != F.col("node")) & (100 * shared(hub) >= settings.percent * (F.col("size") + hub["hub_size"] - shared(hub))))
-    return total.join(members, ["node", "block"]).join(listed, "block").select(F.col("node").alias("a"), F.explode(linked["hub"]).alias("b"))
+    bit = lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    # The hubs that a text links with, as bits of a few numbers.
+
+    def mask(i: int):
+        return F.reduce("linked", F.lit(0).cast("long"), lambda bits, hub: F.when(F.floor(hub["place"] / 64) == i, bits.bitwiseOR(bit(hub["place"]))).otherwise(bits))
+
+    masks = [mask(i) for i in range(-(-settings.hubs // 64))]
+    found = total.join(members, ["node", "block"]).join(listed, "block").select("node", "block", linked.alias("linked")).filter(F.size("linked") > 0)
+    found = materialize(found.select("node", "block", F.array_min("linked")["hub"].alias("first"), *[m.alias(f"mask{i}") for i, m in enumerate(masks)]), "found")
+    together = found.groupBy("block", "first").agg(F.array(*[F.bit_or(f"mask{i}") for i in range(len(masks))]).alias("masks"))
+    others = F.filter("hubs", lambda hub: F.get("masks", F.floor(hub["place"] / 64).cast("int")).bitwiseAND(bit(hub["place"])) != 0)
+    between = together.join(listed, "block").select(F.col("first").alias("a"), F.explode(others["hub"]).alias("b"))
+    return found.select(F.col("node").alias("a"), F.col("first").alias("b")).unionAll(between.filter("a != b"))
 
 
 def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,8 +336,8 @@ def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: st
     # One text stands for all with an equal set; finding it combines before the shuffle.
     first = materialize(filled.groupBy("node").agg(F.min("key").alias("key")), "first")
     texts = _of_keys(rows, first.select("key").distinct(), settings)
-    signed = texts.mapInArrow(_sign(settings, common_ngrams(rows, settings)), "node long, size long, gram long")
-    buckets = materialize(signed.selectExpr("*", "min(struct(node, size)) over (partition by gram) as hub", "max(node) over (partition by gram) as last")
+    signed = texts.mapInArrow(_sign(settings, common_ngrams(rows, settings)), "node long, size long, signature long")
+    buckets = materialize(signed.selectExpr("*", "min(struct(node, size)) over (partition by signature) as hub", "max(node) over (partition by signature) as last")
                           .filter("hub.node != last").drop("last"), "buckets")
 
     near = buckets.filter("node != hub.node").groupBy("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")).agg(F.count(F.lit(1)).alias("n"))
@@ -279,12 +346,17 @@ def link_texts(docs: DataFrame, settings: JoinSettings = JoinSettings(), key: st
     links = materialize(compare(materialize(nearest, "nearest"), texts, first, settings), "links")
     groups = connected_components(links).withColumnRenamed("component", "group")
     grouped = buckets.drop("hub").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    apart = materialize(grouped.selectExpr("*", "min(group) over (partition by gram) as low", "max(group) over (partition by gram) as high")
+    apart = materialize(grouped.selectExpr("*", "min(group) over (partition by signature) as low", "max(group) over (partition by signature) as high",
+                                           "count(1) over (partition by signature) as texts")
                         .filter("low != high").drop("low", "high"), "apart")
-    others = apart.select("gram", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "group")])
-    met = apart.join(others, "gram").filter(f"node > hub_node and group != hub_group and 100 * least(size, hub_size) >= {settings.percent} * greatest(size, hub_size)")
-    open_pairs = met.groupBy("node", "size", F.col("hub_node").alias("hub"), "hub_size").agg(F.count(F.lit(1)).alias("n")).filter(_can_link(settings.percent))
-    links = links.unionAll(compare(materialize(open_pairs, "pairs"), texts, first, settings))
+    small = apart.filter(F.col("texts") <= settings.paired)
+    others = small.select("signature", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "group")])
+    met = small.join(others, "signature").filter(f"node > hub_node and group != hub_group and 100 * least(size, hub_size) >= {settings.percent} * greatest(size, hub_size)")
+    in_range = F.col("signature").bitwiseAND(F.lit(1)) == 1
+    open_pairs = met.groupBy("node", "size", F.col("hub_node").alias("hub"), "hub_size").agg(
+        F.count_if(in_range).alias("ranges"), F.count_if(~in_range).alias("n")).filter(_can_link(settings.percent)).drop("ranges", "n")
+    links = links.unionAll(compare(materialize(open_pairs, "pairs"), texts, first, settings)).unionAll(
+        compare_clusters(apart.filter(F.col("texts") > settings.paired), texts, first, settings))
 
     # Back from sets to keys: every key joins the one that stands for its set.
     named = links.join(first.select(F.col("node").alias("a"), F.col("key").alias("left")), "a").join(first.select(F.col("node").alias("b"), F.col("key").alias("right")), "b")

@@ -170,9 +170,52 @@ def test_links_equal_brute_force(spark, docs, empty):
                 root[y] = x
     got = jaccard_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {i: (len(s), find(i)) for i, s in sets.items()}
+    in_blocks = jaccard_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string"), jaccard_join.JoinSettings(paired=2, hubs=8))
+    assert {r.doc_id: r.component_id for r in in_blocks.collect()} == {i: find(i) for i in sets}
     assert jaccard_join.link_texts(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    linked = 0
+    for size in [*range(1, 60), 100, 450, 3000] * 6:
+        one = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+        common = np.sort(rng.permutation(one)[:rng.integers(0, size + 1)])
+        lost, new = rng.integers(0, size // 8 + 2, 2)
+        two = np.unique(np.concatenate([rng.permutation(one)[lost:], rng.integers(0, 1 << 64, new, np.uint64)]))
+        if len(two) and not np.array_equal(one, two) and 100 * len(np.intersect1d(one, two)) >= percent * len(np.union1d(one, two)):
+            linked += 1
+            assert len(np.intersect1d(*[jaccard_join.signatures(s, common, percent) for s in (one, two)]))
+    assert linked > 80
+
+
+def test_texts_with_one_phrase_in_common_share_no_signature():
+    rng = np.random.default_rng(1)
+    phrase = rng.integers(0, 1 << 64, 3, np.uint64)
+    found = [jaccard_join.signatures(np.unique(np.append(rng.integers(0, 1 << 64, 450, np.uint64), phrase)), phrase[:0], 85) for _ in range(100)]
+    assert sum(map(len, found)) - len(np.unique(np.concatenate(found))) < 30
+
+
+def test_links_of_a_large_group_grow_with_its_texts(spark):
+    rng = random.Random(4)
+    base = words(rng, "en", 300)
+    texts = []
+    for i in range(120):  # all of them link with each other
+        copy = list(base)
+        copy[rng.randrange(300)] = f"w{i}"
+        texts.append((i, " ".join(copy)))
+    rows = spark.createDataFrame(texts, "key long, text string")
+    settings = jaccard_join.JoinSettings(hubs=70)
+    sets = {i: jaccard_join.ngram_set(t, 4) for i, t in texts}
+    nodes = {i: jaccard_join._node(s) for i, s in sets.items()}
+    pairs = spark.createDataFrame([(nodes[a], len(sets[a]), nodes[b], len(sets[b])) for a in sets for b in sets if a > b], "node long, size long, hub long, hub_size long")
+    keys = spark.createDataFrame([(n, i) for i, n in nodes.items()], "node long, key long")
+    links = jaccard_join.compare(pairs, rows, keys, settings)
+    assert links.count() < 5 * len(texts)
+    assert {r.component for r in jaccard_join.connected_components(links).collect()} == {min(nodes.values())}
+
+
 def test_rows_that_repeat_a_key_have_the_links_of_all_their_texts(spark):
     rng = random.Random(8)
     one, two, three = (" ".join(words(rng, "en", 90)) for _ in range(3))
