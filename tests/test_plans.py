@@ -3,8 +3,10 @@ day-partitioned store prunes partitions."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from feedlens.plans.feed import Feed
-from feedlens.operators import reads
+from feedlens.operators import dedup, reads
 from feedlens.sources import store
 from feedlens.sources.tables import FeedTables
 
@@ -86,3 +88,12 @@ def test_daily_json_export_writes_one_ordered_object_per_day(spark, small_root,
         names = [ix["indexer"] for ix in o["indexers"]]
         assert names == sorted(names) and len(names) == rows.filter(f"day = '{o['day']}'").count()
         assert o["documents"] == rows.filter(f"day = '{o['day']}'").first()["documents"]
+
+
+def test_tasks_that_choose_documents_keep_their_size(spark):
+    rows = spark.range(6000).selectExpr("date_add(date'2026-04-10', cast(id % 2 as int)) as day", "id % 500 as start_epoch", "id % 3 as block_number", "0 as log_index")
+    kept = dedup.keep_first_document(dedup.deal_buckets(rows, 6000, 300))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    held = dedup.deal_buckets(rows, 6000, 300).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count_distinct("start_epoch").alias("buckets")).collect()
+    assert len(held) == 20 and max(r.n for r in held) < 900
+    assert sum(r.buckets for r in held) == 500  # each in one task
