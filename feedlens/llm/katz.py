@@ -21,6 +21,7 @@ train on, every token has the probability of an unseen one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -78,7 +79,8 @@ class Vocabulary:
 
     def __init__(self, hashed: np.ndarray, counts: np.ndarray, uses: np.ndarray, tokens: int, types: int, texts: int, frequent: int):
         order = np.argsort(hashed)
-        self.hashed, self.size = hashed[order], len(hashed)
+        # Hashes are negative, so the 0 behind them ends every search.
+        self.hashed, self.size = np.append(hashed[order], 0).astype(np.int64), len(hashed)
         self.counts = np.append(counts[order], texts).astype(np.int64)
         self.tokens, self.types = tokens, types
         self.top = np.argsort(-uses[order], kind="stable")[:frequent]
@@ -86,10 +88,23 @@ class Vocabulary:
         self.rank[self.top] = np.arange(len(self.top))
         self.frequent = len(self.top)
 
+    def _leading(self, hashed: np.ndarray) -> np.ndarray:
+        """The leading bits below the sign: one or two times as many values as there are listed words."""
+        return ((hashed.view(np.uint64) << np.uint64(1)) >> np.uint64(64 - max(1, self.size.bit_length()))).view(np.int64)
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """For each value of the leading bits, how many listed hashes have a smaller one. Made by the task that needs it."""
+        ends = np.bincount(self._leading(self.hashed[:-1]), minlength=1 << max(1, self.size.bit_length()))
+        np.cumsum(ends, out=ends)
+        return np.append(np.int32(0), ends[:-1].astype(np.int32))
+
     def numbers(self, hashed: np.ndarray) -> np.ndarray:
-        if not self.size:
-            return hashed
-        at = np.minimum(np.searchsorted(self.hashed, hashed), self.size - 1)
+        at = self.starts[self._leading(hashed)]
+        behind = np.flatnonzero(self.hashed[at] < hashed)
+        while len(behind):  # few hashes share their leading bits
+            at[behind] += 1
+            behind = behind[self.hashed[at[behind]] < hashed[behind]]
         return np.where(self.hashed[at] == hashed, at, hashed)
 
     def p(self, numbers: np.ndarray) -> np.ndarray:
@@ -157,19 +172,23 @@ def _first_reading(vocabulary: Vocabulary):
     def read(batches):
         pairs = np.zeros(vocabulary.frequent ** 2, np.int64)
         for keys, texts, trained in slices(batches):
-            rows = []
-            for key, text, train in zip(keys, texts, trained):
+            rows, rare = [], []
+            for text, train in zip(texts, trained):
                 hashed = token_hashes(text)
                 numbers = vocabulary.numbers(hashed)
                 counts = vocabulary.counts[numbers[numbers >= 0]]
-                rows.append((2, key, int((counts > 0).sum()), len(hashed), float(np.log10(counts + 1.0).sum())))
-                rare, n = np.unique(numbers[numbers < 0], return_counts=True)
-                rows += [(1, key, w, c, 0.0) for w, c in zip(rare.tolist(), n.tolist())]
+                rows.append(((counts > 0).sum(), len(hashed), np.log10(counts + 1.0).sum()))
+                rare.append(np.unique(numbers[numbers < 0], return_counts=True))
                 if train:
                     rank = vocabulary.ranks(numbers)
                     both = (rank[:-1] >= 0) & (rank[1:] >= 0)
                     np.add.at(pairs, (rank[:-1] * vocabulary.frequent + rank[1:])[both], 1)
-            yield _batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64()))], FIRST)
+            if rows:
+                keys, (known, tokens, base) = pa.array(keys, pa.int64()), zip(*rows)
+                yield _batch([np.full(len(rows), 2, np.int32), keys, np.array(known, np.int64), np.array(tokens, np.int64), np.array(base, float)], FIRST)
+                words, n = map(np.concatenate, zip(*rare))
+                of = np.repeat(np.arange(len(rare)), [len(w) for w, _ in rare])
+                yield _batch([np.ones(len(of), np.int32), keys.take(pa.array(of)), words, n.astype(np.int64), np.zeros(len(of))], FIRST)
         cells = np.flatnonzero(pairs)
         none = np.zeros(len(cells), np.int64)
         yield _batch([none.astype(np.int32), cells, none, pairs[cells], none.astype(np.float64)], FIRST)
@@ -199,7 +218,8 @@ def _from_bytes(data: bytes, kind: np.dtype) -> np.ndarray:
 
 def _split(place: np.ndarray, values: np.ndarray):
     """The values of each place, which are few."""
-    order = np.argsort(place, kind="stable")
+    # Numbers of 16 bits are sorted in far less time.
+    order = np.argsort(place.astype(np.uint16) if place.max(initial=0) < 1 << 16 else place, kind="stable")
     place, values = place[order], values[order]
     cuts = np.flatnonzero(np.diff(place, prepend=-1))
     return place[cuts].tolist(), [_to_bytes(values[a:b]) for a, b in zip(cuts, [*cuts[1:], len(values)])]

@@ -300,6 +300,16 @@ def test_buckets_are_as_long_as_their_longest_text(docs):
     assert len(longest) == 4 and all(length == max(n) for (_, length), n in longest.items())
 
 
+def test_listed_words_are_found_among_hashes_that_share_leading_bits():
+    rng = np.random.default_rng(7)
+    close = np.int64(-5_000_000_000) + np.arange(300)
+    for listed in (np.unique(np.append(-rng.integers(1, 2**63 - 1, 5000), close)), np.array([-1, -(2**63)]), np.zeros(0, np.int64)):
+        words = katz.Vocabulary(listed, np.ones(len(listed)), np.ones(len(listed)), 1, 1, 1, 4)
+        asked = np.concatenate([listed, close - 150, -rng.integers(1, 2**63 - 1, 5000)]).astype(np.int64)
+        place = {h: i for i, h in enumerate(sorted(listed.tolist()))}
+        assert words.numbers(asked).tolist() == [place.get(h, h) for h in asked.tolist()]
+
+
 def test_back_off_model_scores(docs, empty):
     got = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 5 != 0, katz.KatzSettings(frequent=4)).collect()}
     texts = {r[0]: [*(r[1] or "").split(), "\n"] for r in corpus()}
