@@ -22,6 +22,8 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.encoder import default_tokenizer, process_encoder
+from feedlens.llm.encoder import default_tokenizer, process_encoder, runs
 from feedlens.llm.shared_files import locate, slices
 from feedlens.llm.tables import corpus_table
 from feedlens.session import run_folder
@@ -40,27 +42,36 @@ _HEAD, _FOOT = struct.Struct("<IBH"), struct.Struct("<QQQ")
 END_ID = 2
 # Ids that a writer or reader holds at a time.
 CHUNK = BLOCK * 256
+# Bytes of text that a writer encodes at a time.
+TEXTS = 16 << 20
 
 
 def encode_block(ids: np.ndarray) -> bytes:
     low = int(ids.min())
     rest = ids - np.uint32(low)
-    width = int(np.percentile(rest, FIT, method="higher")).bit_length()
+    fit = -(-FIT * (len(ids) - 1) // 100)
+    width = int(np.partition(rest, fit)[fit]).bit_length()
     at = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.zeros(0, int)
     bits = np.unpackbits(rest.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
     return b"".join((_HEAD.pack(low, width, len(at)), np.packbits(bits, bitorder="little").tobytes(),
                      at.astype("<u2").tobytes(), (rest[at] >> np.uint32(width)).astype("<u4").tobytes()))
 
 
+@cache
+def _places(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit at which each value of a block begins."""
+    at = np.arange(BLOCK) * width
+    return at >> 3, (at & 7).astype(np.uint64)
+
+
 def decode_block(data: bytes, start: int, size: int) -> np.ndarray:
     low, width, exceptions = _HEAD.unpack_from(data, start)
     start += _HEAD.size
     packed = (size * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, packed, start), count=size * width, bitorder="little").reshape(size, width)
-    out = np.zeros((size, 4), np.uint8)
-    wide = np.packbits(bits, axis=1, bitorder="little")
-    out[:, :wide.shape[1]] = wide
-    ids = out.view("<u4").ravel().astype(np.uint32)
+    # Each value lies in the eight bytes that begin with its first bit's byte.
+    byte, bit = _places(width)
+    eight = np.ndarray(packed + 1, "<u8", data[start:start + packed] + bytes(8), strides=(1,))
+    ids = (eight[byte[:size]] >> bit[:size] & np.uint64((1 << width) - 1)).astype(np.uint32)
     at = np.frombuffer(data, "<u2", exceptions, start + packed)
     ids[at] |= np.frombuffer(data, "<u4", exceptions, start + packed + 2 * exceptions) << np.uint32(width)
     return ids + np.uint32(low)
@@ -141,9 +152,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         end = np.array([end_id], np.uint32)
         with system.open_output_stream(path) as sink:
             writer = TokenWriter(sink)
-            for keys, texts in slices(batches):
-                for k, ids in zip(keys, encoder.encode(texts)):
-                    writer.add(k or 0, np.concatenate([ids, end]))
+            for batch in batches:
+                for start, stop in pairwise(runs(batch["text"], TEXTS)):
+                    keys, texts = batch.slice(start, stop - start).columns
+                    for k, ids in zip(keys.to_pylist(), encoder.encode(texts)):
+                        writer.add(k or 0, np.concatenate([ids, end]))
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_tokens": [writer.total], "n_docs": [len(writer.keys)]})
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -254,6 +255,22 @@ def test_token_files_round_trip(docs, scratch):
         start += len(ids)
 
 
+def test_new_words_are_encoded_together_and_equal_the_tokenizer(monkeypatch):
+    texts = ["", " ", "one", "one two", " one", "one ", "one  two", "one \ntwo", "one\n two", "it's\ttwo\n\nlines, it's", "a\u00a0b \u3000c",
+             "one <|endoftext|> two", "x<|endoftext|>", "naïve Straße 東京都 привет 🙂 ½ ²", "\x1c a", "a \x85 b", "Ġone Ġ two", "don't 's 're 12ab"]
+    texts += [" ".join(f"word{i}{'.,!'[i % 3]}" for i in range(n, n + 400)) for n in range(0, 2000, 200)]
+    for remembered in (64 << 20, 1000):
+        encoder = TextEncoder(default_tokenizer(), remembered)
+        calls, encode = [], encoder._encode
+        monkeypatch.setattr(encoder, "_encode", lambda text: calls.append(text) or encode(text))
+        for part in (texts, texts[::-1], texts[3:9]):
+            got = encoder.encode(pa.array(part))
+            assert [ids.tolist() for ids in got] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+            assert len(calls) <= len(part) + 1  # not one for each new word
+            calls.clear()
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
 def test_blocks_hold_any_values():
     rng = np.random.default_rng(1)
     for size in (1, 5, 1024):
